@@ -178,7 +178,7 @@ def add_sentiment_score(
         .when(i + 1 > but_at, v * BUT_AFTER)
         .otherwise(v),
     )
-    staged = staged.withColumn("_s_total", F.aggregate(weighted, F.lit(0.0), lambda acc, v: acc + v))
+    staged = staged.withColumn("_s_total", compensated_sum(weighted))
     n_excl = F.length(b) - F.length(F.replace(b, F.lit("!"), F.lit("")))
     n_quest = F.length(b) - F.length(F.replace(b, F.lit("?"), F.lit("")))
     emphasis = F.least(n_excl, F.lit(EXCLAMATION_MAX)) * EXCLAMATION_INCREMENT + (
@@ -200,6 +200,24 @@ def add_sentiment_score(
     return staged.drop(*_STAGES)
 
 
+def compensated_sum(values: Column) -> Column:
+    """Sum of a double array with Neumaier's compensation, as Python's ``sum`` adds floats.
+
+    Valences such as -0.6, -2.1 and 2.7 cancel to a tiny non-zero remainder
+    in exact binary arithmetic; a plain left-to-right sum can round it to zero.
+    """
+    zero = F.struct(F.lit(0.0).alias("s"), F.lit(0.0).alias("c"))
+
+    def step(acc: Column, x: Column) -> Column:
+        t = acc["s"] + x
+        c = acc["c"] + F.when(F.abs(acc["s"]) >= F.abs(x), (acc["s"] - t) + x).otherwise(
+            (x - t) + acc["s"]
+        )
+        return F.struct(t.alias("s"), c.alias("c"))
+
+    return F.aggregate(values, zero, step, lambda acc: acc["s"] + acc["c"])
+
+
 def _valences(info: Column, cap_diff: Column) -> Column:
     """Valence of each token after capitals, degree words and negation."""
 

@@ -105,12 +105,12 @@ def content_words(body: Column | str, stop_words: Iterable[str]) -> Column:
 
 
 def adjacent_pairs(words: Column | str) -> Column:
-    """Adjacent word pairs joined by one space: n words give n - 1 pairs."""
+    """Adjacent word pairs joined by one space: n words give n - 1 pairs.
+
+    Pass a column reference: the list is read three times.
+    """
     w = _col(words)
-    return F.coalesce(
-        F.filter(
-            F.transform(w, lambda x, i: F.concat_ws(" ", x, F.get(w, i + 1))),
-            lambda p, i: i < F.size(w) - 1,
-        ),
-        F.array().cast("array<string>"),
+    pairs = F.zip_with(
+        w, F.slice(w, 2, F.greatest(F.size(w), F.lit(1))), lambda a, b: F.when(b.isNotNull(), F.concat_ws(" ", a, b))
     )
+    return F.coalesce(F.filter(pairs, lambda p: p.isNotNull()), F.array().cast("array<string>"))

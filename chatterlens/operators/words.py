@@ -124,10 +124,13 @@ def word_polarity(top: DataFrame) -> DataFrame:
 
 def bigram_stats(comments: DataFrame, stop_words: Iterable[str], minimum: int = MIN_FREQUENCY) -> DataFrame:
     """Occurrences and mean score of adjacent word pairs per community, above 1."""
-    pairs = comments.select(
+    listed = comments.select(
         "community",
         F.col("sentiment_score").cast("double").alias("sentiment_score"),
-        F.explode(adjacent_pairs(content_words(F.col("body"), stop_words))).alias("bigram"),
+        content_words(F.col("body"), stop_words).alias("_words"),
+    )
+    pairs = listed.select(
+        "community", "sentiment_score", F.explode(adjacent_pairs("_words")).alias("bigram")
     )
     stats = pairs.groupBy("community", "bigram").agg(
         F.count(F.lit(1)).alias("frequency"),

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from chatterlens.functions.sentiment import SentimentModel, add_sentiment_score
 from chatterlens.plans.context import JobContext
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 16
+# Token boundaries: anything but letters, digits and emoticon characters.
+TOKEN_SEPARATORS = r"[^\p{L}\p{N}'!?:;()<>^_\-]+"
 
 
 def features(comments: DataFrame, sentiment: SentimentModel) -> DataFrame:
@@ -36,26 +38,33 @@ def features(comments: DataFrame, sentiment: SentimentModel) -> DataFrame:
     )
 
 
-def build_pipeline(label_col: str = "sentiment_tag") -> Pipeline:
+def build_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            StringIndexer(inputCol=label_col, outputCol="_label", handleInvalid="skip"),
-            RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=r"[^\p{L}\p{N}'!?:;()<>^_\-]+",
+            RegexTokenizer(inputCol="_text", outputCol="_tokens", pattern=TOKEN_SEPARATORS,
                            toLowercase=True),
             HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=NUM_FEATURES),
             VectorAssembler(inputCols=["_tf", "_lexicon", "_excl", "_quest"], outputCol="_features"),
-            LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=60, regParam=0.0005,
+            LogisticRegression(featuresCol="_features", labelCol="_label", maxIter=40, regParam=0.001,
                                elasticNetParam=0.0, family="multinomial"),
         ]
     )
 
 
-def train(training: DataFrame, sentiment: SentimentModel) -> PipelineModel:
-    return build_pipeline().fit(features(training, sentiment))
+def train(training: DataFrame, sentiment: SentimentModel) -> tuple[PipelineModel, list[str]]:
+    """Fit the model on rows with a ``sentiment_tag`` label; returns it and its labels."""
+    indexer = StringIndexer(inputCol="sentiment_tag", outputCol="_label", handleInvalid="skip").fit(training)
+    labels = list(indexer.labels)
+    labelled = indexer.transform(features(training, sentiment)).persist()
+    try:
+        model = build_pipeline().fit(labelled)
+    finally:
+        labelled.unpersist()
+    return model, labels
 
 
-def predict(model: PipelineModel, comments: DataFrame, sentiment: SentimentModel) -> DataFrame:
-    labels = model.stages[0].labels
+def predict(model: PipelineModel, labels: list[str], comments: DataFrame,
+            sentiment: SentimentModel) -> DataFrame:
     scored = model.transform(features(comments, sentiment))
     to_tag = IndexToString(inputCol="prediction", outputCol="predicted_tag", labels=labels)
     return to_tag.transform(scored)
@@ -69,10 +78,10 @@ def tag_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = N
     )
     training = usable.where(F.col("created") % 2 == 0)
     held_out = usable.where(F.col("created") % 2 != 0).select("id", "body")
-    model = train(training, ctx.sentiment)
+    model, labels = train(training, ctx.sentiment)
     if model_dir is None:
         from chatterlens.streaming.jobs import new_run_dir
 
         model_dir = new_run_dir(spark, "tag_classifier") + "/model"
     model.save(model_dir)
-    return predict(model, held_out, ctx.sentiment).select("id", "predicted_tag")
+    return predict(model, labels, held_out, ctx.sentiment).select("id", "predicted_tag")

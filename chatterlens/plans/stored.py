@@ -73,9 +73,10 @@ def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
-    return ctx.tables.stored_comments.select(
-        "id", tx.adjacent_pairs(tx.content_words("body", ctx.stop_words)).alias("ng2_body")
+    listed = ctx.tables.stored_comments.select(
+        "id", tx.content_words("body", ctx.stop_words).alias("_words")
     )
+    return listed.select("id", tx.adjacent_pairs("_words").alias("ng2_body"))
 
 
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def rescore_stored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     stored = ctx.tables.stored_comments
     scored = with_sentiment(stored.drop("sentiment_score", "sentiment_tag"), ctx.sentiment)
-    valid = tx.content_words("body", ctx.stop_words)
+    scored = scored.withColumn("_words", tx.content_words("body", ctx.stop_words))
     return scored.select(
         "id",
         "author",
@@ -143,7 +144,7 @@ def rescore_stored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
         "sentiment_tag",
         "flair",
         _without_stop_words(ctx).alias("cleaned_body"),
-        tx.adjacent_pairs(valid).alias("ng2_body"),
+        tx.adjacent_pairs("_words").alias("ng2_body"),
     )
 
 
@@ -224,11 +225,12 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures per watched topic, topics without comments included."""
     ctx = JobContext(spark, data_dir)
     stored = ctx.tables.stored_comments
+    topics = ctx.topics
     watched = stored.join(
-        ctx.topics.select(F.col("topic").alias("community")), "community", "left_semi"
+        topics.select(F.col("topic").alias("community")), "community", "left_semi"
     )
     figures = serving.headline_figures(watched)
-    joined = ctx.topics.join(figures, ctx.topics["topic"] == figures["community"], "left")
+    joined = topics.join(figures, topics["topic"] == figures["community"], "left")
     return joined.select(
         F.col("topic").alias("community"),
         F.coalesce("comments", F.lit(0)).cast("long").alias("comments"),
@@ -238,3 +240,112 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
         sentiment_tag("mean_score").alias("overall_tag"),
         *[F.coalesce(t, F.lit(0)).cast("long").alias(t) for t in serving.TAGS],
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+SENTIMENT_PER_SECOND_SQL = """
+SELECT community, to_timestamp(created) AS "timestamp",
+       avg(CAST(sentiment_score AS DOUBLE)) AS sentiment_score
+FROM stored_comments
+GROUP BY community, to_timestamp(created)
+"""
+
+TAGS_PER_MINUTE_SQL = """
+SELECT community, date_trunc('minute', to_timestamp(created)) AS "timestamp", sentiment_tag,
+       count(*) AS counts
+FROM stored_comments
+WHERE sentiment_tag IS NOT NULL
+GROUP BY ALL
+"""
+
+TAG_DISTRIBUTION_SQL = """
+WITH c AS (
+  SELECT community,
+         count(*) FILTER (WHERE sentiment_tag = 'positive') AS positive,
+         count(*) FILTER (WHERE sentiment_tag = 'neutral') AS neutral,
+         count(*) FILTER (WHERE sentiment_tag = 'negative') AS negative
+  FROM stored_comments GROUP BY community
+), l AS (
+  SELECT community, 'positive' AS sentiment_tag, positive AS counts, positive + neutral + negative AS total FROM c
+  UNION ALL SELECT community, 'neutral', neutral, positive + neutral + negative FROM c
+  UNION ALL SELECT community, 'negative', negative, positive + neutral + negative FROM c
+)
+SELECT community, sentiment_tag, counts,
+       CASE WHEN total = 0 THEN NULL ELSE counts / total END AS share
+FROM l
+"""
+
+OVERALL_SENTIMENT_SQL = """
+WITH m AS (SELECT community, avg(CAST(sentiment_score AS DOUBLE)) AS mean_score
+           FROM stored_comments GROUP BY community)
+SELECT community, mean_score, round_even(mean_score, 2) AS shown_score,
+       CASE WHEN mean_score >= 0.05 THEN 'positive' WHEN mean_score <= -0.05 THEN 'negative'
+            ELSE 'neutral' END AS overall_tag
+FROM m
+"""
+
+TOTAL_COMMENTS_SQL = """
+SELECT community, count(*) AS comments FROM stored_comments GROUP BY community
+"""
+
+DISTINCT_AUTHORS_SQL = """
+SELECT community, count(DISTINCT author) + max(CASE WHEN author IS NULL THEN 1 ELSE 0 END) AS authors
+FROM stored_comments GROUP BY community
+"""
+
+COMMENT_FEED_SQL = """
+SELECT id, community, body, sentiment_tag, CAST(sentiment_score AS DOUBLE) AS sentiment_score,
+       author, to_timestamp(created) AS "timestamp"
+FROM stored_comments
+"""
+
+RECENT_SECONDS_SQL = """
+WITH s AS (""" + SENTIMENT_PER_SECOND_SQL + """),
+n AS (SELECT community, max("timestamp") AS newest FROM s GROUP BY community)
+SELECT s.community, s."timestamp", s.sentiment_score
+FROM s JOIN n ON s.community IS NOT DISTINCT FROM n.community
+WHERE s."timestamp" >= n.newest - INTERVAL 31 SECOND
+"""
+
+RECENT_MINUTES_SQL = """
+WITH s AS (""" + TAGS_PER_MINUTE_SQL + """),
+n AS (SELECT community, max("timestamp") AS newest FROM s GROUP BY community)
+SELECT s.community, s."timestamp", s.sentiment_tag, s.counts
+FROM s JOIN n ON s.community IS NOT DISTINCT FROM n.community
+WHERE s."timestamp" >= n.newest - INTERVAL 1830 SECOND
+"""
+
+SERIES_NEWEST_FIRST_SQL = """
+WITH s AS (""" + SENTIMENT_PER_SECOND_SQL + """)
+SELECT community,
+       row_number() OVER (PARTITION BY community ORDER BY "timestamp" DESC) AS pos,
+       "timestamp", sentiment_score
+FROM s
+"""
+
+FEED_NEWEST_FIRST_SQL = """
+SELECT community,
+       row_number() OVER (PARTITION BY community ORDER BY created DESC, id ASC) AS pos,
+       id, body, sentiment_tag, to_timestamp(created) AS "timestamp"
+FROM stored_comments
+"""
+
+FLOOR_MINUTE_SQL = """
+SELECT id, to_timestamp(created) AS "timestamp", date_trunc('minute', to_timestamp(created)) AS minute
+FROM stored_comments
+"""
+
+ROUND_SCORE_SQL = """
+SELECT id, CAST(sentiment_score AS DOUBLE) AS score,
+       round_even(CAST(sentiment_score AS DOUBLE), 2) AS rounded
+FROM stored_comments
+"""
+
+REPAIR_STORED_TIMESTAMPS_SQL = """
+SELECT id, CAST(created AS BIGINT) AS created, "timestamp" AS stored_timestamp,
+       to_timestamp(created) AS "timestamp", "timestamp" <> to_timestamp(created) AS changed
+FROM stored_comments
+"""
+
+TABLE_SCAN_SQL = "SELECT * FROM stored_comments"

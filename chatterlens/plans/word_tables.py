@@ -41,3 +41,41 @@ def word_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     fresh = maintain_word_table_batch(spark, data_dir)
     return words.merge_word_rows(stored.unionByName(fresh))
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+MERGE_WORD_STATS_SQL = """
+SELECT community, ngram, sum(frequency) AS frequency,
+       sum(CASE WHEN mean_sentiment IS NOT NULL THEN frequency * CAST(mean_sentiment AS DOUBLE) END)
+         / sum(frequency) AS mean_sentiment
+FROM word_tallies
+GROUP BY community, ngram
+"""
+
+MIN_FREQUENCY_SQL = "SELECT * FROM (" + MERGE_WORD_STATS_SQL + ") WHERE frequency >= 2"
+
+TOP_WORDS_SQL = """
+SELECT community, rank, ngram, frequency, mean_sentiment FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY community ORDER BY frequency DESC, ngram ASC) AS INTEGER) AS rank
+  FROM (""" + MIN_FREQUENCY_SQL + """)
+) WHERE rank <= 20
+"""
+
+TOP_WORDS_OVERALL_SQL = """
+WITH m AS (
+  SELECT ngram, sum(frequency) AS frequency,
+         sum(CASE WHEN mean_sentiment IS NOT NULL THEN frequency * CAST(mean_sentiment AS DOUBLE) END)
+           / sum(frequency) AS mean_sentiment
+  FROM word_tallies GROUP BY ngram
+)
+SELECT rank, ngram, frequency, mean_sentiment FROM (
+  SELECT *, CAST(row_number() OVER (ORDER BY frequency DESC, ngram ASC) AS INTEGER) AS rank
+  FROM m WHERE frequency >= 2
+) WHERE rank <= 20
+"""
+
+WORD_POLARITY_SQL = """
+SELECT *, CASE WHEN mean_sentiment >= 0.05 THEN 'positive' WHEN mean_sentiment <= -0.05 THEN 'negative'
+               ELSE 'neutral' END AS polarity
+FROM (""" + TOP_WORDS_SQL + ")"
