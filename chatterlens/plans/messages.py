@@ -85,10 +85,8 @@ def undecodable_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Comment keys carried by several messages, with copy and payload counts."""
     m = JobContext(spark, data_dir).tables.comment_messages
-    decoded = m.select(
-        "timestamp", "value", *msg.decoded_fields("value")
-    ).select("id", "created", "timestamp", "value")
-    return dedup.duplicate_messages(decoded)
+    decoded = msg.decode_messages(m, keep=("timestamp", "value"))
+    return dedup.duplicate_messages(decoded.select("id", "created", "timestamp", "value"))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, late_after: int = LATE_AFTER_SECONDS) -> DataFrame:
@@ -162,3 +160,66 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = words.TOP_K) -
     return ranked.select(
         "community", "rank", "ngram", F.col("frequency").alias("frequency_estimate")
     )
+
+
+# --- reference SQL (DuckDB, tables registered as views under their names) ----
+
+# Characters Python's str.isspace() accepts (the topic trimming rule).
+_WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
+
+TOPIC_REQUESTS_SQL = """
+WITH t AS (SELECT lower(trim(topic, '""" + _WHITESPACE + """')) AS topic, requested_at FROM watch_topics)
+SELECT topic, min(requested_at) AS first_requested_at, count(*) AS requests
+FROM t WHERE topic <> '' GROUP BY topic
+"""
+
+_DECODED_CTE = """
+m AS (SELECT "partition", "offset", "timestamp", value, try(decode(value)) AS v FROM comment_messages),
+j AS (SELECT *, CASE WHEN v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'
+                     THEN CAST(v AS JSON) END AS j FROM m),
+decoded AS (
+  SELECT "partition", "offset", "timestamp", value,
+    CASE WHEN json_type(j, '$.id') = 'VARCHAR' THEN json_extract_string(j, '$.id') END AS id,
+    CASE WHEN json_type(j, '$.author') = 'VARCHAR' THEN json_extract_string(j, '$.author') END AS author,
+    CASE WHEN json_type(j, '$.body') = 'VARCHAR' THEN json_extract_string(j, '$.body') END AS body,
+    CASE WHEN json_type(j, '$.score') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.score') AS INTEGER) END AS score,
+    CASE WHEN json_type(j, '$.created') IN ('BIGINT', 'UBIGINT')
+         THEN TRY_CAST(json_extract_string(j, '$.created') AS BIGINT) END AS created,
+    CASE WHEN json_type(j, '$.community') = 'VARCHAR' THEN json_extract_string(j, '$.community') END AS community,
+    CASE WHEN json_type(j, '$.flair') = 'VARCHAR' THEN json_extract_string(j, '$.flair') END AS flair
+  FROM j
+)"""
+
+JSON_DECODE_SQL = "WITH " + _DECODED_CTE + """
+SELECT "partition", "offset", id, author, body, score, created, community, flair FROM decoded
+"""
+
+TOPIC_FILTER_SQL = "WITH " + _DECODED_CTE + """,
+topics AS (""" + TOPIC_REQUESTS_SQL + """)
+SELECT "partition", "offset", id, author, body, score, created, community, flair
+FROM decoded WHERE community IN (SELECT topic FROM topics)
+"""
+
+LATEST_PER_KEY_SQL = "WITH " + _DECODED_CTE + """
+SELECT id, created, author, body, score, community, flair, "partition", "offset" FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, created
+                               ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+  FROM decoded WHERE id IS NOT NULL AND created IS NOT NULL
+) WHERE rn = 1
+"""
+
+LATE_ARRIVALS_SQL = "WITH " + _DECODED_CTE + """,
+lags AS (SELECT community, (epoch_us("timestamp") - created * 1000000) / 1000000.0 AS lag
+         FROM decoded WHERE created IS NOT NULL AND community IS NOT NULL)
+SELECT community, count(*) AS messages, count(*) FILTER (WHERE lag > 3600) AS late,
+       count(*) FILTER (WHERE lag < 0) AS early, max(lag) AS max_lag_seconds
+FROM lags GROUP BY community
+"""
+
+DUPLICATE_MESSAGES_SQL = "WITH " + _DECODED_CTE + """
+SELECT id, created, count(*) AS copies, count(DISTINCT value) AS distinct_payloads,
+       min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
+FROM decoded WHERE id IS NOT NULL AND created IS NOT NULL
+GROUP BY id, created HAVING count(*) >= 2
+"""

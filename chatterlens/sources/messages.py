@@ -88,9 +88,16 @@ def decoded_fields(value: Column | str = "value") -> list[Column]:
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
-    """Envelope rows to ``keep`` columns plus the seven decoded comment fields."""
+    """Envelope rows to ``keep`` columns plus the seven decoded comment fields.
+
+    The fields come out of a one-row ``inline`` generator over the parsed
+    payload. Filters on decoded fields (non-null keys, topics) then stay above
+    the parse instead of being pushed below it with the parse copied into
+    each predicate, so every payload is parsed exactly once.
+    """
     parsed = messages.select(*keep, F.try_parse_json(F.col("value").cast("string")).alias("_p"))
-    return parsed.select(*keep, *[_field(F.col("_p"), n) for n in COMMENT_FIELDS])
+    fields = F.struct(*[_field(F.col("_p"), n) for n in COMMENT_FIELDS])
+    return parsed.select(*keep, F.inline(F.array(fields)))
 
 
 def project_comment(messages: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 
 TABLES = ("comment_messages", "comment_dumps", "stored_comments", "word_tallies",
@@ -21,16 +22,23 @@ def duckdb_frame(data_dir: str, sql: str) -> pd.DataFrame:
 
 
 def _normal(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
+    if isinstance(v, float):
+        if math.isnan(v):
+            return None
+        if v.is_integer() and abs(v) < 2**53:
+            return int(v)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.to_pydatetime()
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(v.tolist())
+    if isinstance(v, np.generic):
+        return v.item()
     if isinstance(v, list):
         return tuple(v)
     return v

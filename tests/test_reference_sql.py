@@ -1,0 +1,46 @@
+"""Jobs against DuckDB reference SQL over the same tables."""
+
+import pytest
+
+from helpers import assert_same_rows, duckdb_frame, rows_of, spark_rows
+
+from chatterlens.plans import messages, stored, word_tables
+
+CASES = [
+    ("sentiment_per_second", stored.sentiment_per_second, stored.SENTIMENT_PER_SECOND_SQL),
+    ("tags_per_minute", stored.tags_per_minute, stored.TAGS_PER_MINUTE_SQL),
+    ("tag_distribution", stored.tag_distribution, stored.TAG_DISTRIBUTION_SQL),
+    ("overall_sentiment", stored.overall_sentiment, stored.OVERALL_SENTIMENT_SQL),
+    ("total_comments", stored.total_comments, stored.TOTAL_COMMENTS_SQL),
+    ("distinct_authors", stored.distinct_authors, stored.DISTINCT_AUTHORS_SQL),
+    ("comment_feed", stored.comment_feed, stored.COMMENT_FEED_SQL),
+    ("recent_seconds", stored.recent_seconds, stored.RECENT_SECONDS_SQL),
+    ("recent_minutes", stored.recent_minutes, stored.RECENT_MINUTES_SQL),
+    ("series_newest_first", stored.series_newest_first, stored.SERIES_NEWEST_FIRST_SQL),
+    ("feed_newest_first", stored.feed_newest_first, stored.FEED_NEWEST_FIRST_SQL),
+    ("floor_minute", stored.floor_minute_job, stored.FLOOR_MINUTE_SQL),
+    ("round_score", stored.round_score_job, stored.ROUND_SCORE_SQL),
+    ("repair_stored_timestamps", stored.repair_stored_timestamps, stored.REPAIR_STORED_TIMESTAMPS_SQL),
+    ("merge_word_stats", word_tables.merge_word_stats, word_tables.MERGE_WORD_STATS_SQL),
+    ("min_frequency", word_tables.min_frequency, word_tables.MIN_FREQUENCY_SQL),
+    ("top_words", word_tables.top_words, word_tables.TOP_WORDS_SQL),
+    ("top_words_overall", word_tables.top_words_overall, word_tables.TOP_WORDS_OVERALL_SQL),
+    ("word_polarity", word_tables.word_polarity, word_tables.WORD_POLARITY_SQL),
+    ("topic_requests", messages.topic_requests, messages.TOPIC_REQUESTS_SQL),
+    ("json_decode", messages.json_decode, messages.JSON_DECODE_SQL),
+    ("topic_filter", messages.topic_filter, messages.TOPIC_FILTER_SQL),
+    ("latest_per_key", messages.latest_per_key, messages.LATEST_PER_KEY_SQL),
+    ("late_arrivals", messages.late_arrivals, messages.LATE_ARRIVALS_SQL),
+    ("duplicate_messages", messages.duplicate_messages, messages.DUPLICATE_MESSAGES_SQL),
+]
+
+
+@pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+    data_dir = f"{data_root}/{folder}"
+    result = job(spark, data_dir)
+    expected = duckdb_frame(data_dir, sql)
+    columns = result.columns
+    assert sorted(columns) == sorted(expected.columns), (columns, list(expected.columns))
+    assert_same_rows(spark_rows(result, columns), rows_of(expected, columns))
