@@ -99,3 +99,10 @@ def dump_stream_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
         "stream_score",
         F.when(both, F.col("_matches")).alias("body_matches"),
     )
+
+
+def save_backfill_word_counts(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the seeded word totals as the stored word table."""
+    from chatterlens.sinks.writers import write_table
+
+    write_table(backfill_word_counts(spark, data_dir), out_path, sort_by=["community", "ngram"])

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.functions.sentiment import SentimentModel, add_sentiment_score
 from chatterlens.plans.context import JobContext
+from chatterlens.sources.tables import spread
 
 NUM_FEATURES = 1 << 16
 # Token boundaries: anything but letters, digits and emoticon characters.
@@ -73,7 +74,7 @@ def predict(model: PipelineModel, labels: list[str], comments: DataFrame,
 def tag_classifier(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Predicted tags for the held-out stored comments; the model is saved to ``model_dir``."""
     ctx = JobContext(spark, data_dir)
-    usable = ctx.tables.stored_comments.where(
+    usable = spread(ctx.tables.stored_comments).where(
         F.col("body").isNotNull() & F.col("sentiment_tag").isNotNull()
     )
     training = usable.where(F.col("created") % 2 == 0)

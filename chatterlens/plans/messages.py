@@ -162,7 +162,7 @@ def approx_top_words(spark: SparkSession, data_dir: str, k: int = words.TOP_K) -
     )
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# --- the same results in DuckDB SQL, tables registered as views under their names ---
 
 # Characters Python's str.isspace() accepts (the topic trimming rule).
 _WHITESPACE = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
@@ -223,3 +223,10 @@ SELECT id, created, count(*) AS copies, count(DISTINCT value) AS distinct_payloa
 FROM decoded WHERE id IS NOT NULL AND created IS NOT NULL
 GROUP BY id, created HAVING count(*) >= 2
 """
+
+
+def save_undecodable_messages(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the quarantined messages to their own table."""
+    from chatterlens.sinks.writers import write_table
+
+    write_table(undecodable_messages(spark, data_dir), out_path, sort_by=["partition", "offset"])

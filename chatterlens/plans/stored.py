@@ -10,6 +10,7 @@ from chatterlens.functions.sentiment import add_sentiment_score, sentiment_tag,
 from chatterlens.functions.timefns import event_time, floor_minute, round_score
 from chatterlens.operators import serving, words
 from chatterlens.plans.context import JobContext
+from chatterlens.sources.tables import spread
 
 RECENT_SECONDS = 31
 RECENT_MINUTES_SECONDS = 30.5 * 60
@@ -19,6 +20,11 @@ def _stored(spark: SparkSession, data_dir: str) -> DataFrame:
     return JobContext(spark, data_dir).tables.stored_comments
 
 
+def _stored_text(ctx: JobContext) -> DataFrame:
+    """The stored comments spread over all cores, for per-row text work."""
+    return spread(ctx.tables.stored_comments)
+
+
 def table_scan(spark: SparkSession, data_dir: str, topics: list[str] | None = None) -> DataFrame:
     """The stored comments, all twelve columns, restricted to ``topics`` when given.
 
@@ -33,21 +39,21 @@ def table_scan(spark: SparkSession, data_dir: str, topics: list[str] | None = No
 
 
 def strip_urls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir).select("id", tx.strip_urls("body").alias("text"))
+    return _stored_text(JobContext(spark, data_dir)).select("id", tx.strip_urls("body").alias("text"))
 
 
 def strip_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir).select(
+    return _stored_text(JobContext(spark, data_dir)).select(
         "id", tx.strip_symbols(tx.strip_urls("body")).alias("text")
     )
 
 
 def strip_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir).select("id", tx.clean_text("body").alias("text"))
+    return _stored_text(JobContext(spark, data_dir)).select("id", tx.clean_text("body").alias("text"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _stored(spark, data_dir).select("id", tx.tokenize(tx.clean_text("body")).alias("tokens"))
+    return _stored_text(JobContext(spark, data_dir)).select("id", tx.tokenize(tx.clean_text("body")).alias("tokens"))
 
 
 def _without_stop_words(ctx: JobContext) -> DataFrame:
@@ -56,24 +62,24 @@ def _without_stop_words(ctx: JobContext) -> DataFrame:
 
 def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
-    return ctx.tables.stored_comments.select("id", _without_stop_words(ctx).alias("words"))
+    return _stored_text(ctx).select("id", _without_stop_words(ctx).alias("words"))
 
 
 def valid_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
-    return ctx.tables.stored_comments.select(
+    return _stored_text(ctx).select(
         "id", tx.content_words("body", ctx.stop_words).alias("words")
     )
 
 
 def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
-    return words.explode_words(ctx.tables.stored_comments, ctx.stop_words)
+    return words.explode_words(_stored_text(ctx), ctx.stop_words)
 
 
 def bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
-    listed = ctx.tables.stored_comments.select(
+    listed = _stored_text(ctx).select(
         "id", tx.content_words("body", ctx.stop_words).alias("_words")
     )
     return listed.select("id", tx.adjacent_pairs("_words").alias("ng2_body"))
@@ -82,18 +88,18 @@ def bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows with ``cleaned_body`` filled by the tokens after stop-word removal."""
     ctx = JobContext(spark, data_dir)
-    stored = ctx.tables.stored_comments
+    stored = _stored_text(ctx)
     return stored.withColumn("cleaned_body", _without_stop_words(ctx)).select(*stored.columns)
 
 
 def bigram_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
-    return words.bigram_stats(ctx.tables.stored_comments, ctx.stop_words)
+    return words.bigram_stats(_stored_text(ctx), ctx.stop_words)
 
 
 def word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
-    return words.word_stats(ctx.tables.stored_comments, ctx.stop_words)
+    return words.word_stats(_stored_text(ctx), ctx.stop_words)
 
 
 # --- sentiment --------------------------------------------------------------
@@ -102,7 +108,7 @@ def word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentiment_score(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     return add_sentiment_score(
-        ctx.tables.stored_comments.select("id", "body"), ctx.sentiment
+        _stored_text(ctx).select("id", "body"), ctx.sentiment
     ).select("id", "sentiment_score")
 
 
@@ -115,7 +121,7 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored tag against the lexicon tag, per community, before migrating."""
     ctx = JobContext(spark, data_dir)
     stored = with_sentiment(
-        ctx.tables.stored_comments.select(
+        _stored_text(ctx).select(
             "community", "body", F.col("sentiment_tag").alias("stored_tag")
         ),
         ctx.sentiment,
@@ -129,7 +135,7 @@ def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def rescore_stored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The migrated comments table: lexicon score and tag, real event time, tokens."""
     ctx = JobContext(spark, data_dir)
-    stored = ctx.tables.stored_comments
+    stored = _stored_text(ctx)
     scored = with_sentiment(stored.drop("sentiment_score", "sentiment_tag"), ctx.sentiment)
     scored = scored.withColumn("_words", tx.content_words("body", ctx.stop_words))
     return scored.select(
@@ -242,7 +248,7 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# --- the same results in DuckDB SQL, tables registered as views under their names ---
 
 SENTIMENT_PER_SECOND_SQL = """
 SELECT community, to_timestamp(created) AS "timestamp",
@@ -349,3 +355,44 @@ FROM stored_comments
 """
 
 TABLE_SCAN_SQL = "SELECT * FROM stored_comments"
+
+
+def save_repaired_comments(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the comments table with the time rebuilt from created, keyed by (created, id)."""
+    from chatterlens.sinks.writers import write_table
+
+    stored = _stored(spark, data_dir)
+    repaired = stored.withColumn("timestamp", event_time("created"))
+    write_table(repaired.select(*stored.columns), out_path, sort_by=["created", "id"])
+
+
+def save_migrated_comments(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the migrated comments table, clustered by its key (created, id)."""
+    from chatterlens.sinks.writers import write_table
+
+    write_table(rescore_stored_comments(spark, data_dir), out_path, sort_by=["created", "id"])
+
+
+def save_stored_tokens(spark: SparkSession, data_dir: str, out_path: str) -> None:
+    """Write the comments table with its cleaned_body column filled."""
+    from chatterlens.sinks.writers import write_table
+
+    write_table(stored_tokens(spark, data_dir), out_path, sort_by=["created", "id"])
+
+
+def dashboard_panels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every dashboard panel for the watched topics: figures, series, top words and feed."""
+    from chatterlens.plans import word_tables
+
+    topics = JobContext(spark, data_dir).topics.select(F.col("topic").alias("community"))
+
+    def watched(df: DataFrame) -> DataFrame:
+        return df.join(topics, "community", "left_semi")
+
+    return {
+        "figures": dashboard_snapshot(spark, data_dir),
+        "sentiment_per_second": watched(sentiment_per_second(spark, data_dir)),
+        "tags_per_minute": watched(tags_per_minute(spark, data_dir)),
+        "top_words": watched(word_tables.top_words(spark, data_dir)),
+        "feed_newest_first": serving.feed_newest_first(watched(comment_feed(spark, data_dir))),
+    }

@@ -43,7 +43,7 @@ def word_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return words.merge_word_rows(stored.unionByName(fresh))
 
 
-# --- reference SQL (DuckDB, tables registered as views under their names) ----
+# --- the same results in DuckDB SQL, tables registered as views under their names ---
 
 MERGE_WORD_STATS_SQL = """
 SELECT community, ngram, sum(frequency) AS frequency,
@@ -79,3 +79,21 @@ WORD_POLARITY_SQL = """
 SELECT *, CASE WHEN mean_sentiment >= 0.05 THEN 'positive' WHEN mean_sentiment <= -0.05 THEN 'negative'
                ELSE 'neutral' END AS polarity
 FROM (""" + TOP_WORDS_SQL + ")"
+
+
+def upsert_word_table(spark: SparkSession, data_dir: str, fresh: DataFrame, out_root: str,
+                      batch_id: int) -> DataFrame:
+    """Merge one batch of fresh word counts into the stored rows as version ``batch_id``.
+
+    The merged table is written as its own version; rerunning the same batch
+    id rewrites that version from the same inputs, so a batch is applied once.
+    """
+    from chatterlens.sinks.writers import read_newest_version, write_version
+
+    merged = words.merge_word_rows(
+        _tallies(spark, data_dir)
+        .select("community", "ngram", F.col("frequency").cast("long"), F.col("mean_sentiment").cast("double"))
+        .unionByName(fresh.select("community", "ngram", "frequency", "mean_sentiment"))
+    )
+    write_version(merged, out_root, batch_id)
+    return read_newest_version(spark, out_root, merged.schema)

@@ -19,9 +19,29 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables every job decodes or scores, worth spreading over all cores.
+TEXT_TABLES = ("comment_messages", "comment_dumps")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if name in TEXT_TABLES else df
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a batch input that has fewer partitions than the cluster has cores.
+
+    Text work (decoding, cleaning, scoring) is per-row CPU. A table stored as
+    one large row group would otherwise run it in a single task. Inputs that
+    already span many files keep their partitioning, so no shuffle is added
+    at scale. Filters and column pruning still reach the scan below the
+    repartition.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
 
 
 class Tables:

@@ -23,6 +23,7 @@ from chatterlens.functions.timefns import event_time, floor_minute
 from chatterlens.operators.dedup import with_key
 from chatterlens.schemas import SCORED_COMMENT_COLUMNS
 from chatterlens.sources import messages as msg
+from chatterlens.sources.tables import spread
 from chatterlens.streaming.incremental import KeyedChangeLog, Summary, score_units
 
 KEY = ["id", "created"]
@@ -182,7 +183,7 @@ class CommentPipeline:
         return with_sentiment(rows, self.sentiment).select(*ROW_SCHEMA.fieldNames())
 
     def process(self, messages: DataFrame, batch_id: int) -> None:
-        rows = self.prepare(messages).persist()
+        rows = self.prepare(spread(messages)).persist()
         try:
             if self.outputs & {"comments", "metrics", "series"}:
                 changes = self.last.record(rows, batch_id)

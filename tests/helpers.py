@@ -1,4 +1,4 @@
-"""Comparing Spark results with each other and with DuckDB reference SQL."""
+"""Comparing Spark results with each other and with DuckDB SQL results."""
 
 from __future__ import annotations
 

@@ -85,3 +85,15 @@ def test_plan_has_no_python(spark, toy_model):
     df = add_sentiment_score(spark.createDataFrame([("good",)], "body string"), toy_model)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_joined_lexicon_path_equals_inline(spark, data_dir):
+    from chatterlens.plans.context import JobContext
+
+    ctx = JobContext(spark, data_dir)
+    joined_model = SentimentModel.from_tables(ctx.tables.lexicon, ctx.tables.modifiers, max_inline=0)
+    assert joined_model.valence is None
+    bodies = ctx.tables.stored_comments.select("id", "body")
+    inline = {r["id"]: r["sentiment_score"] for r in add_sentiment_score(bodies, ctx.sentiment).collect()}
+    joined = {r["id"]: r["sentiment_score"] for r in add_sentiment_score(bodies, joined_model).collect()}
+    assert inline == joined

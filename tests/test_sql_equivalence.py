@@ -1,4 +1,4 @@
-"""Jobs against DuckDB reference SQL over the same tables."""
+"""Jobs against the same results stated in DuckDB SQL over the same tables."""
 
 import pytest
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_job_matches_reference_sql(spark, data_root, folder, name, job, sql):
+def test_job_matches_duckdb_sql(spark, data_root, folder, name, job, sql):
     data_dir = f"{data_root}/{folder}"
     result = job(spark, data_dir)
     expected = duckdb_frame(data_dir, sql)
