@@ -151,7 +151,11 @@ _STAGES = ("_s_info", "_s_cap", "_s_val", "_s_but", "_s_total", "_s_emph", "_s_s
 
 
 def add_sentiment_score(
-    df: DataFrame, model: SentimentModel, body: str = "body", out: str = "sentiment_score"
+    df: DataFrame,
+    model: SentimentModel,
+    body: str = "body",
+    out: str = "sentiment_score",
+    keep_tokens: bool = False,
 ) -> DataFrame:
     """Add the sentiment score in [-1, 1] of the raw ``body``; a null body scores null.
 
@@ -208,6 +212,10 @@ def add_sentiment_score(
     s_ = F.col("_s_sum")
     score = F.bround(s_ / F.sqrt(s_ * s_ + F.lit(NORMALIZATION_ALPHA)), SCORE_PLACES)
     staged = staged.withColumn(out, F.when(b.isNull(), F.lit(None).cast("double")).otherwise(score))
+    if keep_tokens:
+        # Lower-cased tokens and their valences after capitals, degree words and negation.
+        staged = staged.withColumn("token_words", F.transform("_s_info", lambda x: x["l"]))
+        staged = staged.withColumn("token_valences", F.col("_s_val"))
     return staged.drop(*_STAGES)
 
 
