@@ -130,17 +130,18 @@ def _tokens(body: Column) -> Column:
     """Split at white space, strip edge punctuation unless under 2 characters
     would remain, and drop tokens shorter than 2 characters."""
     edge = f"^{PUNCTUATION_CLASS}+|{PUNCTUATION_CLASS}+$"
-
     stripped = F.transform(
-        F.split(body, WHITESPACE_RUN), lambda t: F.struct(t.alias("t"), F.regexp_replace(t, edge, "").alias("s"))
+        F.split(body, WHITESPACE_RUN),
+        lambda t: F.struct(t.alias("t"), F.regexp_replace(t, edge, "").alias("s")),
     )
     kept = F.transform(stripped, lambda p: F.when(F.length(p["s"]) < 2, p["t"]).otherwise(p["s"]))
     return F.filter(kept, lambda t: F.length(t) >= 2)
 
 
-def _is_upper(t: Column) -> Column:
+def _is_upper(t: Column, lowered: Column | None = None) -> Column:
     # Python's str.isupper(): some cased character and no lower-case one.
-    return (t == F.upper(t)) & (t != F.lower(t))
+    low = F.lower(t) if lowered is None else lowered
+    return (t == F.upper(t)) & (t != low)
 
 
 def _away(v: Column, amount: float) -> Column:
@@ -165,13 +166,14 @@ def add_sentiment_score(
     """
     b = F.col(body)
     if model.valence is not None:
+        lowered = F.transform(_tokens(b), lambda t: F.struct(t.alias("t"), F.lower(t).alias("l")))
         info = F.transform(
-            _tokens(b),
-            lambda t: F.struct(
-                F.lower(t).alias("l"),
-                model.valence(F.lower(t)).alias("lex"),
-                model.kind(F.lower(t)).alias("kind"),
-                _is_upper(t).alias("up"),
+            lowered,
+            lambda x: F.struct(
+                x["l"].alias("l"),
+                model.valence(x["l"]).alias("lex"),
+                model.kind(x["l"]).alias("kind"),
+                _is_upper(x["t"], x["l"]).alias("up"),
             ),
         )
         staged = df.withColumn("_s_info", info)

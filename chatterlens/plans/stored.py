@@ -248,6 +248,21 @@ def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def flair_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments, mean stored score and tag counts per community and parent-post flair.
+
+    Flair (the parent post's label) is stored with every comment; grouping by
+    it shows which kinds of posts draw positive or negative discussion. Null
+    community and null flair form their own groups.
+    """
+    stored = _stored(spark, data_dir)
+    return stored.groupBy("community", "flair").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.avg(F.col("sentiment_score").cast("double")).alias("mean_score"),
+        *serving.tag_counts(stored),
+    )
+
+
 # --- the same results in DuckDB SQL, tables registered as views under their names ---
 
 SENTIMENT_PER_SECOND_SQL = """
@@ -396,3 +411,11 @@ def dashboard_panels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
         "top_words": watched(word_tables.top_words(spark, data_dir)),
         "feed_newest_first": serving.feed_newest_first(watched(comment_feed(spark, data_dir))),
     }
+
+FLAIR_SENTIMENT_SQL = """
+SELECT community, flair, count(*) AS comments, avg(CAST(sentiment_score AS DOUBLE)) AS mean_score,
+       count(*) FILTER (WHERE sentiment_tag = 'positive') AS positive,
+       count(*) FILTER (WHERE sentiment_tag = 'neutral') AS neutral,
+       count(*) FILTER (WHERE sentiment_tag = 'negative') AS negative
+FROM stored_comments GROUP BY community, flair
+"""

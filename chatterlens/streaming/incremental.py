@@ -50,6 +50,7 @@ class KeyedChangeLog:
         version: list[str],
         keep: str,
         prune_on: str | None = "created",
+        compact_every: int = 100,
     ):
         if keep not in ("first", "last"):
             raise ValueError("keep must be 'first' or 'last'")
@@ -65,6 +66,13 @@ class KeyedChangeLog:
             + [T.StructField("new", row), T.StructField("old", row)]
         )
         self.changes = BatchPartitionedTable(spark, f"{root}/changes", schema)
+        base_schema = T.StructType(
+            [f for f in row_schema.fields if f.name in key] + [T.StructField("cur", row)]
+        )
+        # Every ``compact_every`` batches the current winners are written as a
+        # base; lookups read the newest base and only the changes after it.
+        self.bases = BatchPartitionedTable(spark, f"{root}/base", base_schema, column="base_id")
+        self.compact_every = compact_every
 
     def _version(self, s: str) -> Column:
         return F.struct(*[F.col(f"{s}.{v}") for v in self.version])
@@ -78,7 +86,13 @@ class KeyedChangeLog:
 
     def current(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
         """Winner per key (column ``cur``) from batches below ``before``."""
-        ch = self.changes.read(before=before)
+        ch = self.changes.read(before=before).select(*self.key, "new", "batch_id")
+        base_ids = [i for i in self.bases.batch_ids() if before is None or i < before]
+        if base_ids:
+            base = self.bases.latest(before=before).select(
+                *self.key, F.col("cur").alias("new"), F.lit(base_ids[-1]).cast("long").alias("batch_id")
+            )
+            ch = base.unionByName(ch.where(F.col("batch_id") > base_ids[-1]))
         if keys is not None:
             if self.prune_on:
                 # Parquet statistics skip files outside the batch's creation range.
@@ -102,7 +116,10 @@ class KeyedChangeLog:
         changed = joined.where(F.col("cur").isNull() | beats).select(
             *self.key, "new", F.col("cur").alias("old")
         )
-        self.changes.write(changed, batch_id, sort_by=[self.prune_on] if self.prune_on else None)
+        sort_by = [self.prune_on] if self.prune_on else None
+        self.changes.write(changed, batch_id, sort_by=sort_by)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.bases.write(self.current(before=batch_id + 1), batch_id, sort_by=sort_by)
         return self.changes.read(only=batch_id).drop("batch_id")
 
     def table(self) -> DataFrame:

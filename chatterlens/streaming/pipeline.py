@@ -154,6 +154,7 @@ class CommentPipeline:
         stop_words: Iterable[str],
         topics: DataFrame | None,
         outputs: Iterable[str] = ("comments", "words"),
+        compact_every: int = 100,
     ):
         self.spark = spark
         self.root = root
@@ -163,8 +164,10 @@ class CommentPipeline:
         unknown = self.outputs - set(OUTPUTS)
         if unknown:
             raise ValueError(f"unknown outputs: {sorted(unknown)}")
-        self.last = KeyedChangeLog(spark, f"{root}/last", ROW_SCHEMA, KEY, VERSION, keep="last")
-        self.first = KeyedChangeLog(spark, f"{root}/first", ROW_SCHEMA, KEY, VERSION, keep="first")
+        self.last = KeyedChangeLog(spark, f"{root}/last", ROW_SCHEMA, KEY, VERSION, keep="last",
+                                   compact_every=compact_every)
+        self.first = KeyedChangeLog(spark, f"{root}/first", ROW_SCHEMA, KEY, VERSION, keep="first",
+                                    compact_every=compact_every)
         self.words = word_summary(stop_words).bind(spark, f"{root}/first")
         self.metrics = metrics_summary().bind(spark, f"{root}/last")
         self.authors = authors_summary().bind(spark, f"{root}/last")

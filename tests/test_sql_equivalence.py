@@ -20,6 +20,8 @@ CASES = [
     ("feed_newest_first", stored.feed_newest_first, stored.FEED_NEWEST_FIRST_SQL),
     ("floor_minute", stored.floor_minute_job, stored.FLOOR_MINUTE_SQL),
     ("round_score", stored.round_score_job, stored.ROUND_SCORE_SQL),
+    ("flair_sentiment", stored.flair_sentiment, stored.FLAIR_SENTIMENT_SQL),
+    ("table_scan", stored.table_scan, stored.TABLE_SCAN_SQL),
     ("repair_stored_timestamps", stored.repair_stored_timestamps, stored.REPAIR_STORED_TIMESTAMPS_SQL),
     ("merge_word_stats", word_tables.merge_word_stats, word_tables.MERGE_WORD_STATS_SQL),
     ("min_frequency", word_tables.min_frequency, word_tables.MIN_FREQUENCY_SQL),

@@ -109,3 +109,16 @@ def test_watermarked_dedup_keeps_one_row_per_key_within_limit(spark, data_dir):
 def test_stream_word_stats_shows_second_occurrence(spark, data_dir):
     got = jobs.stream_word_stats(spark, data_dir)
     _same(got, words.min_frequency(ingest.maintain_word_table_batch(spark, data_dir)))
+
+
+def test_compacted_logs_give_the_same_tables(spark, data_dir):
+    ctx = JobContext(spark, data_dir)
+    root = jobs.new_run_dir(spark, "test_compaction")
+    pipeline = CommentPipeline(spark, root, ctx.sentiment, ctx.stop_words, ctx.topics,
+                               ("comments", "words"), compact_every=2)
+    all_messages = ctx.tables.comment_messages
+    for b in range(5):
+        pipeline.process(all_messages.where(F.col("offset") % 5 == (4 - b)), b)
+    assert pipeline.last.bases.batch_ids() == [1, 3]
+    _same(pipeline.comments(), ingest.ingest_comments_batch(spark, data_dir))
+    _same(pipeline.word_table(), ingest.maintain_word_table_batch(spark, data_dir))
