@@ -88,6 +88,9 @@ class KeyedChangeLog:
         """Winner per key (column ``cur``) from batches below ``before``."""
         ch = self.changes.read(before=before).select(*self.key, "new", "batch_id")
         base_ids = [i for i in self.bases.batch_ids() if before is None or i < before]
+        earlier = [i for i in self.changes.batch_ids() if before is None or i < before]
+        if keys is not None and not earlier and not base_ids:
+            keys = None  # nothing recorded yet: no lookup, no pruning bounds to compute
         if base_ids:
             base = self.bases.latest(before=before).select(
                 *self.key, F.col("cur").alias("new"), F.lit(base_ids[-1]).cast("long").alias("batch_id")
