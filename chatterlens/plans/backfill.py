@@ -9,6 +9,7 @@ from chatterlens.functions.sentiment import with_sentiment
 from chatterlens.operators import dedup, words
 from chatterlens.plans.context import JobContext
 from chatterlens.plans.ingest import watched_messages
+from chatterlens.plans.messages import DECODED_MESSAGES_CTE, TOPIC_REQUESTS_SQL
 from chatterlens.schemas import COMMENT_FIELDS
 from chatterlens.sources import dumps as dm
 from chatterlens.sources import messages as msg
@@ -106,3 +107,65 @@ def save_backfill_word_counts(spark: SparkSession, data_dir: str, out_path: str)
     from chatterlens.sinks.writers import write_table
 
     write_table(backfill_word_counts(spark, data_dir), out_path, sort_by=["community", "ngram"])
+
+
+# --- the same results in DuckDB SQL, tables registered as views under their names ---
+
+FLATTEN_RAW_SQL = """
+SELECT id, author.name AS author, body, score, CAST(trunc(created) AS BIGINT) AS created,
+       lower(community.display_name) AS community, submission.link_flair_text AS flair
+FROM comment_dumps
+"""
+
+BACKFILL_MERGE_SQL = "WITH " + DECODED_MESSAGES_CTE + """,
+topics AS (""" + TOPIC_REQUESTS_SQL + """),
+stream AS (
+  SELECT id, author, body, score, created, community, flair FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, created
+                                 ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM decoded
+    WHERE id IS NOT NULL AND created IS NOT NULL AND community IN (SELECT topic FROM topics)
+  ) WHERE rn = 1
+),
+flat AS (""" + FLATTEN_RAW_SQL + """),
+dump AS (
+  SELECT id, author, body, score, created, community, flair FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, created
+                                 ORDER BY score DESC NULLS LAST, body ASC NULLS LAST, author ASC NULLS LAST) AS rn
+    FROM flat
+    WHERE id IS NOT NULL AND created IS NOT NULL AND community IN (SELECT topic FROM topics)
+  ) WHERE rn = 1
+)
+SELECT id, author, body, score, created, community, flair, 'stream' AS source FROM stream
+UNION ALL
+SELECT id, author, body, score, created, community, flair, 'dump' AS source FROM dump d
+WHERE NOT EXISTS (SELECT 1 FROM stream s WHERE s.id = d.id AND s.created = d.created)
+"""
+
+DUMP_STREAM_RECONCILE_SQL = "WITH " + DECODED_MESSAGES_CTE + """,
+flat AS (SELECT * FROM (""" + FLATTEN_RAW_SQL + """) WHERE id IS NOT NULL AND created IS NOT NULL),
+latest AS (
+  SELECT id, created, score, body FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, created
+                                 ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
+    FROM decoded WHERE id IS NOT NULL AND created IS NOT NULL
+  ) WHERE rn = 1
+),
+dk AS (SELECT id, created, max(score) AS dump_score FROM flat GROUP BY id, created),
+bm AS (
+  SELECT f.id, f.created, bool_or(f.body IS NOT DISTINCT FROM l.body) AS m
+  FROM flat f JOIN latest l ON f.id = l.id AND f.created = l.created
+  GROUP BY f.id, f.created
+),
+keyed AS (
+  SELECT coalesce(dk.id, l.id) AS id, coalesce(dk.created, l.created) AS created,
+         dk.id IS NOT NULL AS in_dump, l.id IS NOT NULL AS in_stream,
+         dk.dump_score, l.score AS stream_score
+  FROM dk FULL OUTER JOIN latest l ON dk.id = l.id AND dk.created = l.created
+)
+SELECT keyed.id, keyed.created,
+       CASE WHEN in_dump AND in_stream THEN 'both' WHEN in_dump THEN 'dump_only' ELSE 'stream_only' END AS status,
+       keyed.dump_score, keyed.stream_score,
+       CASE WHEN in_dump AND in_stream THEN bm.m END AS body_matches
+FROM keyed LEFT JOIN bm ON bm.id = keyed.id AND bm.created = keyed.created
+"""

@@ -173,7 +173,7 @@ SELECT topic, min(requested_at) AS first_requested_at, count(*) AS requests
 FROM t WHERE topic <> '' GROUP BY topic
 """
 
-_DECODED_CTE = """
+DECODED_MESSAGES_CTE = """
 m AS (SELECT "partition", "offset", "timestamp", value, try(decode(value)) AS v FROM comment_messages),
 j AS (SELECT *, CASE WHEN v IS NOT NULL AND json_valid(v) AND json_type(v) = 'OBJECT'
                      THEN CAST(v AS JSON) END AS j FROM m),
@@ -191,17 +191,17 @@ decoded AS (
   FROM j
 )"""
 
-JSON_DECODE_SQL = "WITH " + _DECODED_CTE + """
+JSON_DECODE_SQL = "WITH " + DECODED_MESSAGES_CTE + """
 SELECT "partition", "offset", id, author, body, score, created, community, flair FROM decoded
 """
 
-TOPIC_FILTER_SQL = "WITH " + _DECODED_CTE + """,
+TOPIC_FILTER_SQL = "WITH " + DECODED_MESSAGES_CTE + """,
 topics AS (""" + TOPIC_REQUESTS_SQL + """)
 SELECT "partition", "offset", id, author, body, score, created, community, flair
 FROM decoded WHERE community IN (SELECT topic FROM topics)
 """
 
-LATEST_PER_KEY_SQL = "WITH " + _DECODED_CTE + """
+LATEST_PER_KEY_SQL = "WITH " + DECODED_MESSAGES_CTE + """
 SELECT id, created, author, body, score, community, flair, "partition", "offset" FROM (
   SELECT *, row_number() OVER (PARTITION BY id, created
                                ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC) AS rn
@@ -209,7 +209,7 @@ SELECT id, created, author, body, score, community, flair, "partition", "offset"
 ) WHERE rn = 1
 """
 
-LATE_ARRIVALS_SQL = "WITH " + _DECODED_CTE + """,
+LATE_ARRIVALS_SQL = "WITH " + DECODED_MESSAGES_CTE + """,
 lags AS (SELECT community, (epoch_us("timestamp") - created * 1000000) / 1000000.0 AS lag
          FROM decoded WHERE created IS NOT NULL AND community IS NOT NULL)
 SELECT community, count(*) AS messages, count(*) FILTER (WHERE lag > 3600) AS late,
@@ -217,7 +217,7 @@ SELECT community, count(*) AS messages, count(*) FILTER (WHERE lag > 3600) AS la
 FROM lags GROUP BY community
 """
 
-DUPLICATE_MESSAGES_SQL = "WITH " + _DECODED_CTE + """
+DUPLICATE_MESSAGES_SQL = "WITH " + DECODED_MESSAGES_CTE + """
 SELECT id, created, count(*) AS copies, count(DISTINCT value) AS distinct_payloads,
        min("timestamp") AS first_timestamp, max("timestamp") AS last_timestamp
 FROM decoded WHERE id IS NOT NULL AND created IS NOT NULL
@@ -230,3 +230,8 @@ def save_undecodable_messages(spark: SparkSession, data_dir: str, out_path: str)
     from chatterlens.sinks.writers import write_table
 
     write_table(undecodable_messages(spark, data_dir), out_path, sort_by=["partition", "offset"])
+
+UNDECODABLE_MESSAGES_SQL = "WITH " + DECODED_MESSAGES_CTE + """
+SELECT "partition", "offset", "timestamp", try(decode(value)) AS payload
+FROM decoded WHERE id IS NULL
+"""

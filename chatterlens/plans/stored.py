@@ -419,3 +419,28 @@ SELECT community, flair, count(*) AS comments, avg(CAST(sentiment_score AS DOUBL
        count(*) FILTER (WHERE sentiment_tag = 'negative') AS negative
 FROM stored_comments GROUP BY community, flair
 """
+
+DASHBOARD_SNAPSHOT_SQL = """
+WITH topics AS (
+  SELECT topic FROM (
+    SELECT lower(trim(topic, '""" + "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace()) + """')) AS topic
+    FROM watch_topics
+  ) WHERE topic <> '' GROUP BY topic
+),
+f AS (
+  SELECT community, count(*) AS comments,
+         count(DISTINCT author) + max(CASE WHEN author IS NULL THEN 1 ELSE 0 END) AS authors,
+         avg(CAST(sentiment_score AS DOUBLE)) AS mean_score,
+         count(*) FILTER (WHERE sentiment_tag = 'positive') AS positive,
+         count(*) FILTER (WHERE sentiment_tag = 'neutral') AS neutral,
+         count(*) FILTER (WHERE sentiment_tag = 'negative') AS negative
+  FROM stored_comments WHERE community IN (SELECT topic FROM topics) GROUP BY community
+)
+SELECT t.topic AS community, coalesce(f.comments, 0) AS comments, coalesce(f.authors, 0) AS authors,
+       f.mean_score, round_even(f.mean_score, 2) AS shown_score,
+       CASE WHEN f.mean_score >= 0.05 THEN 'positive' WHEN f.mean_score <= -0.05 THEN 'negative'
+            ELSE 'neutral' END AS overall_tag,
+       coalesce(f.positive, 0) AS positive, coalesce(f.neutral, 0) AS neutral,
+       coalesce(f.negative, 0) AS negative
+FROM topics t LEFT JOIN f ON f.community = t.topic
+"""

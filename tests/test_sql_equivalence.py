@@ -4,7 +4,7 @@ import pytest
 
 from helpers import assert_same_rows, duckdb_frame, rows_of, spark_rows
 
-from chatterlens.plans import messages, stored, word_tables
+from chatterlens.plans import backfill, messages, stored, word_tables
 
 CASES = [
     ("sentiment_per_second", stored.sentiment_per_second, stored.SENTIMENT_PER_SECOND_SQL),
@@ -34,6 +34,11 @@ CASES = [
     ("latest_per_key", messages.latest_per_key, messages.LATEST_PER_KEY_SQL),
     ("late_arrivals", messages.late_arrivals, messages.LATE_ARRIVALS_SQL),
     ("duplicate_messages", messages.duplicate_messages, messages.DUPLICATE_MESSAGES_SQL),
+    ("undecodable_messages", messages.undecodable_messages, messages.UNDECODABLE_MESSAGES_SQL),
+    ("dashboard_snapshot", stored.dashboard_snapshot, stored.DASHBOARD_SNAPSHOT_SQL),
+    ("flatten_raw", backfill.flatten_raw, backfill.FLATTEN_RAW_SQL),
+    ("backfill_merge", backfill.backfill_merge, backfill.BACKFILL_MERGE_SQL),
+    ("dump_stream_reconcile", backfill.dump_stream_reconcile, backfill.DUMP_STREAM_RECONCILE_SQL),
 ]
 
 
