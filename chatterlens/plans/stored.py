@@ -444,3 +444,25 @@ SELECT t.topic AS community, coalesce(f.comments, 0) AS comments, coalesce(f.aut
        coalesce(f.negative, 0) AS negative
 FROM topics t LEFT JOIN f ON f.community = t.topic
 """
+
+# ASCII white space as a regex class body, and the characters left after symbol stripping
+# that can form a deletable run (line feeds and carriage returns never do).
+_ASCII_WS = r" \t\n\v\f\r"
+_RUN_CHARS = [chr(c) for c in range(ord("a"), ord("z") + 1)] + [chr(c) for c in range(ord("A"), ord("Z") + 1)] + [
+    str(d) for d in range(10)
+] + [" ", r"\t", r"\v", r"\f"]
+
+_STRIP_URLS_EXPR = (
+    "trim(regexp_replace(body, 'www\\.[^" + _ASCII_WS + "]+|https?://[^" + _ASCII_WS + "]+|[^"
+    + _ASCII_WS + "]+\\.com', '', 'g'), ' ')"
+)
+_STRIP_SYMBOLS_EXPR = "trim(regexp_replace(" + _STRIP_URLS_EXPR + ", '[^" + _ASCII_WS + "a-zA-Z0-9]', '', 'g'), ' ')"
+_STRIP_REPEATS_EXPR = (
+    "trim(regexp_replace(" + _STRIP_SYMBOLS_EXPR + ", '"
+    + "|".join(f"{c}{{3,}}" if c.startswith("\\") else f"[{c}]{{3,}}" for c in _RUN_CHARS)
+    + "', '', 'g'), ' ')"
+)
+
+STRIP_URLS_SQL = "SELECT id, " + _STRIP_URLS_EXPR + " AS text FROM stored_comments"
+STRIP_SYMBOLS_SQL = "SELECT id, " + _STRIP_SYMBOLS_EXPR + " AS text FROM stored_comments"
+STRIP_REPEATS_SQL = "SELECT id, " + _STRIP_REPEATS_EXPR + " AS text FROM stored_comments"

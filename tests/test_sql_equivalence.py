@@ -21,6 +21,9 @@ CASES = [
     ("floor_minute", stored.floor_minute_job, stored.FLOOR_MINUTE_SQL),
     ("round_score", stored.round_score_job, stored.ROUND_SCORE_SQL),
     ("flair_sentiment", stored.flair_sentiment, stored.FLAIR_SENTIMENT_SQL),
+    ("strip_urls", stored.strip_urls, stored.STRIP_URLS_SQL),
+    ("strip_symbols", stored.strip_symbols, stored.STRIP_SYMBOLS_SQL),
+    ("strip_repeats", stored.strip_repeats, stored.STRIP_REPEATS_SQL),
     ("table_scan", stored.table_scan, stored.TABLE_SCAN_SQL),
     ("repair_stored_timestamps", stored.repair_stored_timestamps, stored.REPAIR_STORED_TIMESTAMPS_SQL),
     ("merge_word_stats", word_tables.merge_word_stats, word_tables.MERGE_WORD_STATS_SQL),
