@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatterlens.sinks.tables import BatchPartitionedTable
+from chatterlens.sources.tables import spread
 
 SCORE_UNITS = 10_000  # scores carry 4 decimal places
 
@@ -154,6 +155,10 @@ class Summary:
         return self
 
     def apply(self, changes: DataFrame, key: list[str], batch_id: int) -> None:
+        # The batch's changes come back from a few files; contributions may be
+        # text work (word extraction), so spread them over all cores first.
+        changes = spread(changes)
+
         def rows(side: str) -> DataFrame:
             sub = changes.where(F.col(side).isNotNull())
             return sub.select(*key, f"{side}.*")
