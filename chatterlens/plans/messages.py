@@ -108,11 +108,30 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_after: int = LATE_AFT
 
 
 def community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures for every community on the stream, watched or not."""
+    """Headline figures for every community on the stream, watched or not.
+
+    One aggregation per (id, created, community) gives both the message
+    counts and each group's last copy; the last copy per comment key is the
+    latest of those. Both branches read the same shuffle, so every payload
+    is decoded once.
+    """
     ctx = JobContext(spark, data_dir)
     decoded = msg.decode_messages(ctx.tables.comment_messages, keep=("partition", "offset", "timestamp"))
-    messages = decoded.groupBy("community").agg(F.count(F.lit(1)).alias("messages"))
-    latest = dedup.latest_per_key(dedup.with_key(decoded))
+    others = ["author", "body", "score", "flair"]
+    version = F.struct("timestamp", "partition", "offset")
+    per_group = decoded.groupBy("id", "created", "community").agg(
+        F.count(F.lit(1)).alias("_messages"),
+        F.max_by(F.struct(*others), version).alias("_row"),
+        F.max(version).alias("_version"),
+    )
+    messages = per_group.groupBy("community").agg(F.sum("_messages").alias("messages"))
+    keyed = dedup.with_key(per_group)
+    latest = keyed.groupBy("id", "created").agg(
+        F.max_by(F.struct("community", "_row"), F.col("_version")).alias("_w")
+    ).select(
+        "id", "created", F.col("_w.community").alias("community"),
+        *[F.col(f"_w._row.{c}").alias(c) for c in others],
+    )
     scored = with_sentiment(latest, ctx.sentiment)
     figures = serving.headline_figures(scored).withColumnRenamed("community", "_c")
     joined = messages.join(figures, messages["community"].eqNullSafe(F.col("_c")), "left")
