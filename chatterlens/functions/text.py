@@ -22,8 +22,6 @@ URL_PATTERN = r"www\.\S+|https?://\S+|\S+\.com"
 SYMBOL_PATTERN = r"[^\sa-zA-Z0-9]"
 # A run of three or more equal characters ("." skips line feeds and carriage returns).
 REPEAT_PATTERN = r"(.)\1{2,}"
-# Tokens made only of digits and white space carry no word.
-NUMERIC_TOKEN_PATTERN = r"^[\s0-9]+$"
 
 # Words the project adds to Spark ML's English stop-word list.
 EXTRA_STOP_WORDS = ("lol", "cant", "dont", "im", "doesnt")
@@ -88,10 +86,14 @@ def remove_stop_words(tokens: Column | str, stop_words: Iterable[str]) -> Column
 
 
 def drop_empty_and_numeric(words: Column | str) -> Column:
-    """Drop empty tokens and tokens made only of digits and white space."""
+    """Drop empty tokens and tokens made only of digits and white space.
+
+    Tokens split at white space hold none, so a token is numeric when
+    deleting its digits leaves nothing; ``translate`` does that without a regex.
+    """
     return F.filter(
         _col(words),
-        lambda t: t.isNotNull() & (t != "") & ~t.rlike(NUMERIC_TOKEN_PATTERN),
+        lambda t: t.isNotNull() & (t != "") & (F.translate(t, "0123456789", "") != ""),
     )
 
 
