@@ -1,6 +1,8 @@
 """Streaming jobs equal their batch results, across restarts and replays."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, spark_rows
@@ -122,3 +124,16 @@ def test_compacted_logs_give_the_same_tables(spark, data_dir):
     assert pipeline.last.bases.batch_ids() == [1, 3]
     _same(pipeline.comments(), ingest.ingest_comments_batch(spark, data_dir))
     _same(pipeline.word_table(), ingest.maintain_word_table_batch(spark, data_dir))
+
+
+@settings(max_examples=3, deadline=None)
+@given(batches=st.integers(min_value=2, max_value=4), seed=st.integers(min_value=0, max_value=1000))
+def test_random_batch_splits_equal_batch(spark, data_dir, batches, seed):
+    ctx = JobContext(spark, data_dir)
+    root = jobs.new_run_dir(spark, "test_random_split")
+    pipeline = CommentPipeline(spark, root, ctx.sentiment, ctx.stop_words, ctx.topics, ("comments", "words"))
+    messages_df = ctx.tables.comment_messages.withColumn("_b", F.pmod(F.xxhash64("offset", F.lit(seed)), F.lit(batches)))
+    for b in range(batches):
+        pipeline.process(messages_df.where(F.col("_b") == b).drop("_b"), b)
+    _same(pipeline.comments(), ingest.ingest_comments_batch(spark, data_dir))
+    _same(pipeline.word_table(), ingest.maintain_word_table_batch(spark, data_dir))
