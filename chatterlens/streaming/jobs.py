@@ -57,6 +57,7 @@ def run_pipeline(
     messages: DataFrame | None = None,
     run_dir: str | None = None,
     trigger: dict | None = None,
+    console_rows: int = 0,
 ) -> CommentPipeline:
     """Run the comment pipeline over the message stream until it is drained."""
     ctx = JobContext(spark, data_dir)
@@ -68,6 +69,7 @@ def run_pipeline(
         ctx.stop_words,
         ctx.topics if watched_only else None,
         outputs,
+        console_rows=console_rows,
     )
     stream = messages if messages is not None else message_stream(spark, data_dir)
     query = pipeline.start(stream, f"{run_dir}/checkpoint", trigger or DRAIN, name=None)
@@ -134,8 +136,10 @@ def console_sink(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFram
 
 
 def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The keyed comments table built from the message stream."""
-    return run_pipeline(spark, data_dir, ("comments",), "ingest_comments").comments()
+    """The keyed comments table built from the message stream; prints each micro-batch."""
+    return run_pipeline(
+        spark, data_dir, ("comments",), "ingest_comments", console_rows=20
+    ).comments()
 
 
 def comments_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -155,8 +155,10 @@ class CommentPipeline:
         topics: DataFrame | None,
         outputs: Iterable[str] = ("comments", "words"),
         compact_every: int = 100,
+        console_rows: int = 0,
     ):
         self.spark = spark
+        self.console_rows = console_rows
         self.root = root
         self.sentiment = sentiment
         self.topics = topics
@@ -188,6 +190,10 @@ class CommentPipeline:
     def process(self, messages: DataFrame, batch_id: int) -> None:
         rows = self.prepare(spread(messages)).persist()
         try:
+            if self.console_rows:
+                # Like a console sink: the first rows of each scored micro-batch.
+                print(f"Batch: {batch_id}")
+                rows.select(*SCORED_COMMENT_COLUMNS).show(self.console_rows, truncate=True)
             if self.outputs & {"comments", "metrics", "series"}:
                 changes = self.last.record(rows, batch_id)
                 if "metrics" in self.outputs:
