@@ -10,10 +10,14 @@ from pyspark.sql import functions as F
 
 from chatterlens.llm.exact import exact_duplicates
 from chatterlens.llm.packing import pack_documents
+from chatterlens.llm.pieces import decode_documents, encode_documents
 from chatterlens.llm.quality import fit_quality_model, quality_verdicts
 from chatterlens.llm.secrets import BASE_RULES, with_secret_spans
 from chatterlens.llm.simhash import near_duplicates
+from chatterlens.llm.urls import judge_urls
+from chatterlens.llm.warc import read_archives, write_archives
 from chatterlens.sources.tables import table_path
+from chatterlens.storage import kept, new_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -62,3 +66,47 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"),
     )
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back: its payload's size and digest, and whose payload it shares."""
+    folder = new_folder(spark, "archives")
+    write_archives(_table(spark, data_dir, "pages"), folder)
+
+    def page(column: str) -> Column:
+        return F.nullif(F.regexp_extract(column, "urn:page:(-?[0-9]*)", 1), F.lit("")).cast("long")
+
+    found = read_archives(spark, folder).select(
+        page("record_id").alias("page_id"),
+        "record_type",
+        page("refers_to").alias("refers_to"),
+        F.length("payload").cast("long").alias("bytes"),
+        F.coalesce(F.sha1("payload"), F.substring_index("digest", ":", -1)).alias("payload_digest"),
+    )
+    found = kept(found)  # numbers and digests only; both sides of the join below read it
+    held = found.where("record_type = 'response'").select(
+        F.col("page_id").alias("holder"), F.col("payload_digest").alias("held_digest"), F.col("bytes").alias("held_bytes")
+    )
+    same = (F.col("refers_to") == F.col("holder")) & (F.col("payload_digest") == F.col("held_digest"))
+    return found.join(held.distinct(), same, "left").select(
+        "page_id",
+        F.coalesce("bytes", "held_bytes").alias("payload_bytes"),
+        "payload_digest",
+        "record_type",
+        "refers_to",
+    )
+
+
+def filtered_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict, by fixed rules and by rules mined from the labels of the documents that URLs name."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url")
+    number = F.regexp_extract("url", r"://[^/?#]*/(?:[^?#]*/)?([0-9]{1,18})", 1).try_cast("long")
+    poor = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    labels = _table(spark, data_dir, "labels").select("doc_id", poor.alias("blocked"))
+    return judge_urls(pages, pages.select("url", number.alias("doc_id")).join(labels, "doc_id"))
+
+
+def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and the text decoded from them."""
+    model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return decode_documents(encode_documents(_table(spark, data_dir, "documents"), model), model)

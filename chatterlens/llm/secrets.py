@@ -100,9 +100,10 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
         for bit, trigram in enumerate(sorted(trigrams))
     ]
     query_table = spark.createDataFrame(queries, "trigram string, alternative int, bit long, full long, rule long")
-    text = F.lower("text")
-    present = [F.when(F.contains(text, F.lit(t)), F.lit(t)) for t in sorted({q[0] for q in queries})]
-    postings = docs.select(F.col("doc_id").alias("id"), F.explode(F.array_compact(F.array(*present))).alias("trigram"))
+    # The first generator keeps Spark from lower-casing the text once for each trigram.
+    lowered = docs.select(F.col("doc_id").alias("id"), F.explode(F.array(F.lower("text"))).alias("text"))
+    present = [F.when(F.contains("text", F.lit(t)), F.lit(t)) for t in sorted({q[0] for q in queries})]
+    postings = lowered.select("id", F.explode(F.array(*present)).alias("trigram")).where("trigram is not null")
     return (
         postings.join(F.broadcast(query_table), "trigram")  # a few rows for each rule
         .groupBy("id", "alternative", "full", "rule")
