@@ -14,6 +14,8 @@ from chatterlens.llm.pieces import decode_documents, encode_documents
 from chatterlens.llm.quality import fit_quality_model, quality_verdicts
 from chatterlens.llm.secrets import BASE_RULES, with_secret_spans
 from chatterlens.llm.simhash import near_duplicates
+from chatterlens.llm.suffix_array import without_repeated_bytes
+from chatterlens.llm.suffix_tree import without_repeated_passages
 from chatterlens.llm.urls import judge_urls
 from chatterlens.llm.warc import read_archives, write_archives
 from chatterlens.sources.tables import table_path
@@ -110,3 +112,15 @@ def encoded_documents(spark: SparkSession, data_dir: str, model: str | None = No
     """Every document's SentencePiece ids, and the text decoded from them."""
     model = model or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     return decode_documents(encode_documents(_table(spark, data_dir, "documents"), model), model)
+
+
+def documents_without_repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to byte strings of earlier documents, with a digest of the rest."""
+    found = without_repeated_bytes(_table(spark, data_dir, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to passages of earlier documents, with a digest of the rest."""
+    found = without_repeated_passages(_table(spark, data_dir, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
