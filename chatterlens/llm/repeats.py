@@ -38,10 +38,16 @@ class Units:
     anchor: int
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def _powers(step: int, n: int) -> np.ndarray:
-    powers = np.full(n, step, np.uint64)
-    powers[:1] = 1
-    return np.cumprod(powers, dtype=np.uint64)
+    """The first n powers of a number modulo 2^64, from a table that grows by doubling."""
+    if len(_POWERS.get(step, ())) < n:
+        table = np.full(1 << max(16, n.bit_length()), step, np.uint64)
+        table[0] = 1
+        _POWERS[step] = np.cumprod(table, dtype=np.uint64)
+    return _POWERS[step][:n]
 
 
 def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
@@ -86,11 +92,10 @@ def repeated_spans(docs: DataFrame, units: Units, search: Search) -> DataFrame:
 
     def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
-                found = np.unique(anchors(units.hashes(units.split(text)), units))
-                if len(found):
-                    ids = np.full(len(found), doc_id)
-                    yield pa.record_batch([pa.array(found), pa.array(ids)], names=["anchor", "doc_id"])
+            found = [np.unique(anchors(units.hashes(units.split(text)), units)) for text in texts_of(batch)]
+            if found:
+                ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
+                yield pa.record_batch([pa.array(np.concatenate(found)), pa.array(ids)], names=["anchor", "doc_id"])
 
     def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -112,7 +112,7 @@ BYTES = Units(
     hashes=lambda text: _BYTE_HASHES[np.frombuffer(text, np.uint8)],
     join=lambda part: part,
     width=WIDTH,
-    anchor=16,
+    anchor=24,
 )
 
 
