@@ -46,8 +46,6 @@ WHITESPACE_RUN = (
     r"\x{202f}\x{205f}\x{3000}]+"
 )
 
-# Upper bound on entries embedded in a plan; larger tables are rejected.
-MAX_INLINE_ENTRIES = 200_000
 ENTRIES_PER_BUCKET = 8
 
 
@@ -76,14 +74,10 @@ class InlineLookup:
 def inline_lookup(df: DataFrame, key: str, value: str, value_type: str) -> InlineLookup:
     """Build an ``InlineLookup`` from a small key/value table.
 
-    The bucket assignment runs in Spark; only the bucketed result, whose size
-    is checked first, reaches the driver to become a plan constant.
+    The table belongs to a language, not to the data: it does not grow with the
+    comments, so it can stand in the plan as a constant.
     """
     n = df.count()
-    if n > MAX_INLINE_ENTRIES:
-        raise ValueError(
-            f"lookup table has {n} entries, above the inline limit of {MAX_INLINE_ENTRIES}"
-        )
     n_buckets = max(1, n // ENTRIES_PER_BUCKET)
     rows = (
         df.where(F.col(key).isNotNull())
@@ -105,25 +99,17 @@ def inline_lookup(df: DataFrame, key: str, value: str, value_type: str) -> Inlin
 
 @dataclass(frozen=True)
 class SentimentModel:
-    """Lexicon valences and modifier kinds ready for scoring.
-
-    A lexicon within ``MAX_INLINE_ENTRIES`` is embedded in the plan
-    (``valence``). A larger one stays a table (``lexicon``) and is joined on
-    the exploded tokens instead.
-    """
+    """Lexicon valences and modifier kinds ready for scoring."""
 
-    valence: InlineLookup | None
+    valence: InlineLookup
     kind: InlineLookup
-    lexicon: DataFrame | None = None
 
     @classmethod
-    def from_tables(
-        cls, lexicon: DataFrame, modifiers: DataFrame, max_inline: int = MAX_INLINE_ENTRIES
-    ) -> SentimentModel:
-        kind = inline_lookup(modifiers, "word", "kind", "string")
-        if lexicon.count() <= max_inline:
-            return cls(valence=inline_lookup(lexicon, "token", "valence", "double"), kind=kind)
-        return cls(valence=None, kind=kind, lexicon=lexicon.select("token", "valence"))
+    def from_tables(cls, lexicon: DataFrame, modifiers: DataFrame) -> SentimentModel:
+        return cls(
+            valence=inline_lookup(lexicon, "token", "valence", "double"),
+            kind=inline_lookup(modifiers, "word", "kind", "string"),
+        )
 
 
 def _tokens(body: Column) -> Column:
@@ -165,20 +151,17 @@ def add_sentiment_score(
     evaluated once per row.
     """
     b = F.col(body)
-    if model.valence is not None:
-        lowered = F.transform(_tokens(b), lambda t: F.struct(t.alias("t"), F.lower(t).alias("l")))
-        info = F.transform(
-            lowered,
-            lambda x: F.struct(
-                x["l"].alias("l"),
-                model.valence(x["l"]).alias("lex"),
-                model.kind(x["l"]).alias("kind"),
-                _is_upper(x["t"], x["l"]).alias("up"),
-            ),
-        )
-        staged = df.withColumn("_s_info", info)
-    else:
-        staged = _joined_token_info(df, b, model)
+    lowered = F.transform(_tokens(b), lambda t: F.struct(t.alias("t"), F.lower(t).alias("l")))
+    info = F.transform(
+        lowered,
+        lambda x: F.struct(
+            x["l"].alias("l"),
+            model.valence(x["l"]).alias("lex"),
+            model.kind(x["l"]).alias("kind"),
+            _is_upper(x["t"], x["l"]).alias("up"),
+        ),
+    )
+    staged = df.withColumn("_s_info", info)
     n_upper = F.aggregate(
         F.col("_s_info"), F.lit(0), lambda acc, x: acc + F.when(x["up"], 1).otherwise(0)
     )
@@ -221,42 +204,6 @@ def add_sentiment_score(
     return staged.drop(*_STAGES)
 
 
-def _joined_token_info(df: DataFrame, body: Column, model: SentimentModel) -> DataFrame:
-    """Token information with valences from a join, for lexicons too large to embed.
-
-    Rows get ids that a reliable checkpoint makes stable; tokens are exploded
-    with their positions and joined with the lexicon (a shuffle join; adaptive
-    execution splits partitions skewed by frequent tokens). Each row's
-    lexicon hits, at most one per token, are grouped back by row id and
-    joined to it.
-    """
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder:
-            raise RuntimeError("scoring with a large lexicon needs spark.checkpoint.dir")
-        sc.setCheckpointDir(folder)
-    keyed = df.withColumn("_s_row", F.monotonically_increasing_id()).checkpoint()
-    tokens = keyed.select("_s_row", F.posexplode(_tokens(body)).alias("_s_pos", "_s_tok"))
-    lexicon = model.lexicon.select(F.col("token").alias("_s_l"), F.col("valence").alias("_s_v"))
-    hits = tokens.join(lexicon, F.lower(F.col("_s_tok")) == F.col("_s_l"))
-    per_row = hits.groupBy("_s_row").agg(
-        F.map_from_entries(F.collect_list(F.struct("_s_pos", "_s_v"))).alias("_s_hits")
-    )
-    joined = keyed.join(per_row, "_s_row", "left")
-    info = F.transform(
-        _tokens(body),
-        lambda t, i: F.struct(
-            F.lower(t).alias("l"),
-            F.col("_s_hits")[i].alias("lex"),
-            model.kind(F.lower(t)).alias("kind"),
-            _is_upper(t).alias("up"),
-        ),
-    )
-    return joined.withColumn("_s_info", info).drop("_s_hits", "_s_row")
-
-
 def compensated_sum(values: Column) -> Column:
     """Sum of a double array with Neumaier's compensation, as Python's ``sum`` adds floats.
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Web addresses: www-prefixed, http(s) URLs, or a token's prefix up to its last ".com".
@@ -106,6 +106,24 @@ def content_words(body: Column | str, stop_words: Iterable[str]) -> Column:
     return F.coalesce(words, F.array().cast("array<string>"))
 
 
+def with_content_words(
+    df: DataFrame, stop_words: Iterable[str], name: str, body: str = "body", unfiltered: str | None = None
+) -> DataFrame:
+    """Add ``content_words`` as a column, with cleaning and splitting done once per row.
+
+    Each step refers to the one before it by name; written as one expression,
+    the cleaning would run again for every use of its result. ``unfiltered``
+    also keeps the list as it is before empty and numeric tokens are dropped.
+    """
+    staged = df.withColumn("_clean", clean_text(body)).withColumn("_tokens", tokenize("_clean"))
+    staged = staged.withColumn("_left", remove_stop_words("_tokens", stop_words))
+    words = F.coalesce(drop_empty_and_numeric("_left"), F.array().cast("array<string>"))
+    staged = staged.withColumn(name, words)
+    if unfiltered:
+        staged = staged.withColumn(unfiltered, F.col("_left"))
+    return staged.drop("_clean", "_tokens", "_left")
+
+
 def adjacent_pairs(words: Column | str) -> Column:
     """Adjacent word pairs joined by one space: n words give n - 1 pairs.
 

@@ -10,9 +10,17 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Epoch seconds of the years 1 to 9999, which every reader of timestamps can show.
+FIRST_SECOND, LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
 def event_time(created: Column | str) -> Column:
-    """UTC instant ``created`` seconds after the epoch, on a 24-hour clock."""
-    return F.timestamp_seconds(_col(created).cast("long"))
+    """UTC instant ``created`` seconds after the epoch, on a 24-hour clock.
+
+    A value outside the years 1 to 9999, such as one in milliseconds, gives null.
+    """
+    seconds = _col(created).cast("long")
+    return F.when(seconds.between(FIRST_SECOND, LAST_SECOND), F.timestamp_seconds(seconds))
 
 
 def floor_minute(ts: Column | str) -> Column:

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.operators.ranking import number_within_group
+from chatterlens.operators.ranking import number_newest_first
 
 from chatterlens.functions.sentiment import sentiment_tag
 from chatterlens.functions.timefns import event_time, floor_minute, round_score
@@ -112,8 +112,7 @@ def comment_feed(comments: DataFrame) -> DataFrame:
 
 
 def _newest_first(df: DataFrame, *tie_break: str) -> DataFrame:
-    order = [F.col("timestamp").desc(), *[F.col(c).asc() for c in tie_break]]
-    return number_within_group(df, "community", order, "pos")
+    return number_newest_first(df, "community", ties=tie_break)
 
 
 def series_newest_first(series: DataFrame) -> DataFrame:

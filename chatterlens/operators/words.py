@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chatterlens.functions.sentiment import sentiment_tag
-from chatterlens.functions.text import adjacent_pairs, content_words
+from chatterlens.functions.text import adjacent_pairs, with_content_words
 
 MIN_FREQUENCY = 2
 TOP_K = 20
@@ -26,11 +26,8 @@ def explode_words(
     comments: DataFrame, stop_words: Iterable[str], keep: tuple[str, ...] = ("id",)
 ) -> DataFrame:
     """One row per word occurrence with its 1-based position and the comment's score."""
-    words = comments.select(
-        *keep,
-        F.col("sentiment_score").cast("double").alias("sentiment_score"),
-        content_words(F.col("body"), stop_words).alias("_w"),
-    )
+    score = F.col("sentiment_score").cast("double").alias("sentiment_score")
+    words = with_content_words(comments.select(*keep, score, "body"), stop_words, "_w")
     return words.select(
         *keep,
         F.posexplode("_w").alias("pos", "word"),
@@ -40,11 +37,9 @@ def explode_words(
 
 def word_occurrences(comments: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     """(community, ngram, sentiment_score) per occurrence, without positions."""
-    return comments.select(
-        "community",
-        F.col("sentiment_score").cast("double").alias("sentiment_score"),
-        F.explode(content_words(F.col("body"), stop_words)).alias("ngram"),
-    )
+    score = F.col("sentiment_score").cast("double").alias("sentiment_score")
+    listed = with_content_words(comments.select("community", score, "body"), stop_words, "_w")
+    return listed.select("community", "sentiment_score", F.explode("_w").alias("ngram"))
 
 
 def word_stats(comments: DataFrame, stop_words: Iterable[str]) -> DataFrame:
@@ -58,7 +53,8 @@ def word_stats(comments: DataFrame, stop_words: Iterable[str]) -> DataFrame:
 
 def word_counts(comments: DataFrame, stop_words: Iterable[str]) -> DataFrame:
     """Occurrences per (community, word), with no sentiment."""
-    occ = comments.select("community", F.explode(content_words(F.col("body"), stop_words)).alias("ngram"))
+    listed = with_content_words(comments.select("community", "body"), stop_words, "_w")
+    occ = listed.select("community", F.explode("_w").alias("ngram"))
     return occ.groupBy("community", "ngram").agg(F.count(F.lit(1)).alias("frequency"))
 
 
@@ -124,11 +120,8 @@ def word_polarity(top: DataFrame) -> DataFrame:
 
 def bigram_stats(comments: DataFrame, stop_words: Iterable[str], minimum: int = MIN_FREQUENCY) -> DataFrame:
     """Occurrences and mean score of adjacent word pairs per community, above 1."""
-    listed = comments.select(
-        "community",
-        F.col("sentiment_score").cast("double").alias("sentiment_score"),
-        content_words(F.col("body"), stop_words).alias("_words"),
-    )
+    score = F.col("sentiment_score").cast("double").alias("sentiment_score")
+    listed = with_content_words(comments.select("community", score, "body"), stop_words, "_words")
     pairs = listed.select(
         "community", "sentiment_score", F.explode(adjacent_pairs("_words")).alias("bigram")
     )

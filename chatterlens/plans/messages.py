@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.functions.sentiment import with_sentiment
+from chatterlens.functions.text import with_content_words
 from chatterlens.functions.timefns import event_time
 from chatterlens.operators import dedup, serving, words
 from chatterlens.plans.context import JobContext
@@ -94,7 +95,9 @@ def late_arrivals(spark: SparkSession, data_dir: str, late_after: int = LATE_AFT
     decoded = msg.decode_messages(
         JobContext(spark, data_dir).tables.comment_messages, keep=("timestamp",)
     ).where(F.col("created").isNotNull() & F.col("community").isNotNull())
-    lag = (F.unix_micros("timestamp") - F.col("created") * 1_000_000) / 1_000_000.0
+    # Decimals cannot overflow, whatever a message claims as its creation time.
+    created_micros = F.col("created").cast("decimal(20,0)") * 1_000_000
+    lag = (F.unix_micros("timestamp").cast("decimal(20,0)") - created_micros).cast("double") / 1_000_000.0
     return (
         decoded.select("community", lag.alias("lag"))
         .groupBy("community")
@@ -148,7 +151,7 @@ def community_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def global_word_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word occurrences per community over the first copy of every comment."""
     ctx = JobContext(spark, data_dir)
-    first = dedup.first_per_key(_decoded_with_version(ctx))
+    first = dedup.first_per_key(_decoded_with_version(ctx)).select("community", "body")
     return words.word_counts(first, ctx.stop_words)
 
 
@@ -169,16 +172,36 @@ def approx_distinct_authors(spark: SparkSession, data_dir: str, rsd: float = 0.0
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = words.TOP_K) -> DataFrame:
     """Each community's k most frequent words over the first copy of every comment.
 
-    Counting is a partial-then-final hash aggregation that spills to disk, so
-    executor memory is bounded; the top k per community then keeps at most k
-    rows per task before its final ranking. The estimates are exact counts,
-    which lie within any error bound.
+    See ``approx_top_words_sketch``, which also covers messages without a community.
     """
-    counts = global_word_stats(spark, data_dir)
-    ranked = words.top_k_per_group(counts.where(F.col("community").isNotNull()), ["community"], k)
-    return ranked.select(
-        "community", "rank", "ngram", F.col("frequency").alias("frequency_estimate")
+    return approx_top_words_sketch(spark, data_dir, k).where(F.col("community").isNotNull())
+
+
+#: Words that a sketch tracks. Its error is below 3.5 / 16,384 of a community's words.
+TRACKED_WORDS = 10_000
+
+
+def approx_top_words_sketch(spark: SparkSession, data_dir: str, k: int = words.TOP_K) -> DataFrame:
+    """Each community's k most frequent words, from a frequent-items sketch of fixed size.
+
+    Tasks keep one sketch per community and merge them in the shuffle, so
+    memory depends neither on the messages nor on the vocabulary.
+    """
+    ctx = JobContext(spark, data_dir)
+    first = dedup.first_per_key(_decoded_with_version(ctx)).select("community", "body")
+    occurrences = with_content_words(first, ctx.stop_words, "_words").select(
+        "community", F.explode("_words").alias("ngram")
+    )
+    # More candidates than asked for, so that ties at the end are broken by the word.
+    sketch = F.expr(f"approx_top_k(ngram, {5 * k}, {TRACKED_WORDS})")
+    listed = occurrences.groupBy("community").agg(sketch.alias("top")).select("community", F.inline("top"))
+    ranked = words.top_k_per_group(
+        listed.select("community", F.col("item").alias("ngram"), F.col("count").alias("frequency_estimate")),
+        ["community"],
+        k,
+        score="frequency_estimate",
     )
+    return ranked.select("community", "rank", "ngram", "frequency_estimate")
 
 
 # --- the same results in DuckDB SQL, tables registered as views under their names ---

@@ -67,9 +67,7 @@ def remove_stop_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def valid_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
-    return _stored_text(ctx).select(
-        "id", tx.content_words("body", ctx.stop_words).alias("words")
-    )
+    return tx.with_content_words(_stored_text(ctx).select("id", "body"), ctx.stop_words, "words").drop("body")
 
 
 def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +77,7 @@ def explode_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
-    listed = _stored_text(ctx).select(
-        "id", tx.content_words("body", ctx.stop_words).alias("_words")
-    )
+    listed = tx.with_content_words(_stored_text(ctx).select("id", "body"), ctx.stop_words, "_words")
     return listed.select("id", tx.adjacent_pairs("_words").alias("ng2_body"))
 
 
@@ -137,7 +133,7 @@ def rescore_stored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = JobContext(spark, data_dir)
     stored = _stored_text(ctx)
     scored = with_sentiment(stored.drop("sentiment_score", "sentiment_tag"), ctx.sentiment)
-    scored = scored.withColumn("_words", tx.content_words("body", ctx.stop_words))
+    scored = tx.with_content_words(scored, ctx.stop_words, "_words", unfiltered="_cleaned")
     return scored.select(
         "id",
         "author",
@@ -149,7 +145,7 @@ def rescore_stored_comments(spark: SparkSession, data_dir: str) -> DataFrame:
         "sentiment_score",
         "sentiment_tag",
         "flair",
-        _without_stop_words(ctx).alias("cleaned_body"),
+        F.col("_cleaned").alias("cleaned_body"),
         tx.adjacent_pairs("_words").alias("ng2_body"),
     )
 

@@ -83,17 +83,20 @@ FROM (""" + TOP_WORDS_SQL + ")"
 
 def upsert_word_table(spark: SparkSession, data_dir: str, fresh: DataFrame, out_root: str,
                       batch_id: int) -> DataFrame:
-    """Merge one batch of fresh word counts into the stored rows as version ``batch_id``.
+    """Merge one batch of fresh word counts into the newest word table as version ``batch_id``.
 
-    The merged table is written as its own version; rerunning the same batch
-    id rewrites that version from the same inputs, so a batch is applied once.
+    The first batch starts from the stored rows, each later one from the
+    newest version below its own id. Rerunning a batch id rewrites that version from the same
+    inputs, so a batch is applied once.
     """
     from chatterlens.sinks.writers import read_newest_version, write_version
 
-    merged = words.merge_word_rows(
-        _tallies(spark, data_dir)
-        .select("community", "ngram", F.col("frequency").cast("long"), F.col("mean_sentiment").cast("double"))
-        .unionByName(fresh.select("community", "ngram", "frequency", "mean_sentiment"))
+    columns = ["community", "ngram", "frequency", "mean_sentiment"]
+    stored = _tallies(spark, data_dir).select(
+        "community", "ngram", F.col("frequency").cast("long"), F.col("mean_sentiment").cast("double")
     )
+    schema = words.merge_word_rows(stored).schema
+    newest = read_newest_version(spark, out_root, schema, before=batch_id)
+    merged = words.merge_word_rows((stored if newest is None else newest).unionByName(fresh.select(columns)))
     write_version(merged, out_root, batch_id)
-    return read_newest_version(spark, out_root, merged.schema)
+    return read_newest_version(spark, out_root, schema)

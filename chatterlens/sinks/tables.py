@@ -3,8 +3,9 @@
 Each micro-batch writes one partition ``<column>=<batch id>`` with dynamic
 partition overwrite: Spark stages the files and moves the partition in place
 when the write commits, so a replayed batch replaces its own earlier attempt
-and a reader never sees a half-written batch. Readers select partitions by
-batch id, which Spark prunes at planning time.
+and a reader never sees a half-written batch. A marker then records the batch
+id, for empty batches too. Readers select partitions by a range of batch ids,
+which Spark prunes at planning time.
 """
 
 from __future__ import annotations
@@ -45,12 +46,14 @@ class BatchPartitionedTable:
             .partitionBy(self.column)
             .parquet(self.root)
         )
+        # An empty batch leaves no partition, so each commit also gets a marker.
+        marker = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.root}/_commits/{int(batch_id)}")
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        marker.getFileSystem(conf).create(marker, True).close()
 
     def batch_ids(self) -> list[int]:
-        prefix = f"{self.column}="
-        return sorted(
-            int(name[len(prefix):]) for name in _fs_listing(self.spark, self.root) if name.startswith(prefix)
-        )
+        """Committed batches, empty ones included."""
+        return sorted(int(name) for name in _fs_listing(self.spark, f"{self.root}/_commits") if name.isdigit())
 
     def read(self, before: int | None = None, only: int | None = None) -> DataFrame:
         """Rows of committed batches (all, those below ``before``, or just ``only``)."""
@@ -66,7 +69,7 @@ class BatchPartitionedTable:
         if not ids:
             return self.spark.createDataFrame([], full)
         df = self.spark.read.schema(full).parquet(self.root)
-        return df.where(F.col(self.column).isin(ids)).select(*full.fieldNames())
+        return df.where(F.col(self.column).between(ids[0], ids[-1])).select(*full.fieldNames())
 
     def latest(self, before: int | None = None) -> DataFrame:
         """Rows of the newest committed batch (below ``before`` when given)."""

@@ -9,7 +9,6 @@ only that version and readers take the newest committed one.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chatterlens.sinks.tables import BatchPartitionedTable
 from chatterlens.schemas import STORED_COMMENTS_DDL
@@ -36,8 +35,12 @@ def write_version(df: DataFrame, root: str, version: int) -> None:
     table.write(df, version)
 
 
-def read_newest_version(spark: SparkSession, root: str, schema) -> DataFrame:
-    return BatchPartitionedTable(spark, root, schema, column="version").latest()
+def read_newest_version(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame | None:
+    """The newest version (below ``before`` when given), or None if there is none."""
+    table = BatchPartitionedTable(spark, root, schema, column="version")
+    if not any(before is None or v < before for v in table.batch_ids()):
+        return None
+    return table.latest(before)
 
 
 def create_comment_tables(spark: SparkSession, database: str, location: str) -> None:
@@ -50,8 +53,3 @@ def create_comment_tables(spark: SparkSession, database: str, location: str) ->
         f"CREATE TABLE IF NOT EXISTS {database}.word_table "
         "(community string, ngram string, frequency bigint, mean_sentiment double) USING parquet"
     )
-
-
-def with_partition_date(df: DataFrame, ts: str = "timestamp") -> DataFrame:
-    """A ``date`` column for partitioning comment tables by event day."""
-    return df.withColumn("date", F.to_date(ts))

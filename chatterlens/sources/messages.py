@@ -71,9 +71,23 @@ def file_message_stream(
     return reader.parquet(folder)
 
 
+def parse_payload(value: Column) -> Column:
+    """The payload as the only element of a parsed array; null unless it is one JSON value and nothing more.
+
+    Spark's parser ignores what follows a complete value. Inside an array such
+    text is an error or a second element, unless it begins with a bracket;
+    inside an object a bracket is an error too.
+    """
+    text = value.cast("string")
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(alone & (~text.contains("]") | named.isNotNull()), listed)
+
+
 def _field(payload: Column, name: str) -> Column:
     json_type, spark_type = _FIELD_TYPES[name]
-    path = f"$.{name}"
+    path = f"$[0].{name}"
     value = F.try_variant_get(payload, path, "variant")
     return F.when(
         F.schema_of_variant(value) == json_type, F.try_variant_get(payload, path, spark_type)
@@ -83,7 +97,7 @@ def _field(payload: Column, name: str) -> Column:
 def decoded_fields(value: Column | str = "value") -> list[Column]:
     """The seven comment fields decoded from a binary or string JSON payload."""
     v = F.col(value) if isinstance(value, str) else value
-    parsed = F.try_parse_json(v.cast("string"))
+    parsed = parse_payload(v)
     return [_field(parsed, name) for name in COMMENT_FIELDS]
 
 
@@ -95,7 +109,7 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("partition", "
     the parse instead of being pushed below it with the parse copied into
     each predicate, so every payload is parsed exactly once.
     """
-    parsed = messages.select(*keep, F.try_parse_json(F.col("value").cast("string")).alias("_p"))
+    parsed = messages.select(*keep, parse_payload(F.col("value")).alias("_p"))
     fields = F.struct(*[_field(F.col("_p"), n) for n in COMMENT_FIELDS])
     return parsed.select(*keep, F.inline(F.array(fields)))
 
@@ -116,11 +130,6 @@ def keep_topics(comments: DataFrame, topics: DataFrame) -> DataFrame:
     ).select(*comments.columns)
 
 
-def keep_topic_list(comments: DataFrame, topics: list[str]) -> DataFrame:
-    """Rows whose community is one of a literal list of topics."""
-    return comments.where(F.col("community").isin(list(topics)))
-
-
 def with_event_time(comments: DataFrame) -> DataFrame:
     return comments.withColumn("timestamp", event_time("created"))
 
@@ -132,7 +141,7 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
         "offset",
         "timestamp",
         F.col("value"),
-        F.try_parse_json(F.col("value").cast("string")).alias("_p"),
+        parse_payload(F.col("value")).alias("_p"),
     )
     bad = parsed.where(_field(F.col("_p"), "id").isNull())
     return bad.select(

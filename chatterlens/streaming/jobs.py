@@ -10,34 +10,27 @@ State and checkpoints go to a fresh folder under the session's
 
 from __future__ import annotations
 
-import uuid
-
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chatterlens.functions.text import content_words
+from chatterlens.functions.text import with_content_words
 from chatterlens.operators.words import MIN_FREQUENCY
 from chatterlens.plans.context import JobContext
 from chatterlens.plans.ingest import enrich
 from chatterlens.schemas import SCORED_COMMENT_COLUMNS
+from chatterlens.sinks.tables import BatchPartitionedTable
 from chatterlens.sources import messages as msg
 from chatterlens.sources.tables import table_path
-from chatterlens.streaming.pipeline import CommentPipeline
+from chatterlens.storage import new_folder
+from chatterlens.streaming.pipeline import CommentPipeline, print_batch
 
 MESSAGE_TABLE = "comment_messages"
 DRAIN = {"availableNow": True}
+STOPPED = "stopped inside a micro-batch"
 
 
-def state_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by the session (``spark.checkpoint.dir``)."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder for streaming state")
-    return root.rstrip("/")
-
-
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    return f"{state_root(spark)}/chatterlens/{job}/{uuid.uuid4().hex}"
+new_run_dir = new_folder
 
 
 def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -57,9 +50,14 @@ def run_pipeline(
     messages: DataFrame | None = None,
     run_dir: str | None = None,
     trigger: dict | None = None,
-    console_rows: int = 0,
+    stop_in_batch: int | None = None,
+    console: bool = False,
 ) -> CommentPipeline:
-    """Run the comment pipeline over the message stream until it is drained."""
+    """Run the comment pipeline over the message stream until it is drained.
+
+    ``stop_in_batch`` ends the run inside that micro-batch, after its outputs
+    are written and before the stream records it, as a lost driver would.
+    """
     ctx = JobContext(spark, data_dir)
     run_dir = run_dir or new_run_dir(spark, job)
     pipeline = CommentPipeline(
@@ -69,11 +67,24 @@ def run_pipeline(
         ctx.stop_words,
         ctx.topics if watched_only else None,
         outputs,
-        console_rows=console_rows,
+        console=console,
     )
     stream = messages if messages is not None else message_stream(spark, data_dir)
-    query = pipeline.start(stream, f"{run_dir}/checkpoint", trigger or DRAIN, name=None)
-    query.awaitTermination()
+    if stop_in_batch is None:
+        pipeline.start(stream, f"{run_dir}/checkpoint", trigger or DRAIN).awaitTermination()
+        return pipeline
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        pipeline.process(batch, batch_id)
+        if batch_id == stop_in_batch:
+            raise InterruptedError(STOPPED)
+
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{run_dir}/checkpoint")
+    try:
+        writer.trigger(**(trigger or DRAIN)).start().awaitTermination()
+    except StreamingQueryException as error:
+        if STOPPED not in str(error):
+            raise
     return pipeline
 
 
@@ -115,21 +126,19 @@ def stream_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def console_sink(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
-    """Print each micro-batch of scored comments; returns the rows printed from."""
+def console_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Print every scored comment of each micro-batch; returns the rows as printed."""
     run_dir = new_run_dir(spark, "console_sink")
     enriched = enriched_stream(spark, data_dir)
-    query = (
-        enriched.writeStream.format("console")
-        .option("numRows", str(rows))
-        .option("truncate", "true")
-        .option("checkpointLocation", f"{run_dir}/checkpoint")
-        .outputMode("append")
-        .trigger(**DRAIN)
-        .start()
-    )
-    query.awaitTermination()
-    return stream_enrich(spark, data_dir)
+    printed = BatchPartitionedTable(spark, f"{run_dir}/printed", enriched.schema)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        printed.write(batch, batch_id)
+        print_batch(printed.read(only=batch_id).drop("batch_id"), batch_id)
+
+    writer = enriched.writeStream.foreachBatch(process).option("checkpointLocation", f"{run_dir}/checkpoint")
+    writer.trigger(**DRAIN).start().awaitTermination()
+    return printed.read().drop("batch_id")
 
 
 # --- keyed comments and word totals ------------------------------------------
@@ -138,7 +147,7 @@ def console_sink(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFram
 def ingest_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed comments table built from the message stream; prints each micro-batch."""
     return run_pipeline(
-        spark, data_dir, ("comments",), "ingest_comments", console_rows=20
+        spark, data_dir, ("comments",), "ingest_comments", console=True
     ).comments()
 
 
@@ -210,8 +219,8 @@ def resume_comment_streams(
     """Run the comment and word streams, stop them, restart from the checkpoints, drain.
 
     ``messages_folder`` holds envelope files read as a stream, a few files
-    per micro-batch. The first run stops after one micro-batch; the second
-    resumes from the same checkpoints and state and drains the folder. The
+    per micro-batch. The first run stops inside its second micro-batch, with
+    later files unread; the second replays that batch and drains the folder. The
     comments table read back afterwards is returned; the word table sits in
     the same state folder.
     """
@@ -222,7 +231,7 @@ def resume_comment_streams(
 
     outputs = ("comments", "words")
     run_pipeline(spark, data_dir, outputs, "stream_resume", messages=stream(), run_dir=run_dir,
-                 trigger={"once": True})
+                 stop_in_batch=1)
     resumed = run_pipeline(spark, data_dir, outputs, "stream_resume", messages=stream(), run_dir=run_dir)
     return resumed.comments()
 
@@ -247,12 +256,8 @@ def watermarked_word_stats(spark: SparkSession, data_dir: str, window: str = WOR
     words = (
         enriched.withWatermark("timestamp", late_limit)
         .dropDuplicatesWithinWatermark(["id", "created"])
-        .select(
-            "community",
-            "timestamp",
-            "sentiment_score",
-            F.explode(content_words(F.col("body"), ctx.stop_words)).alias("ngram"),
-        )
+        .transform(with_content_words, ctx.stop_words, "_words")
+        .select("community", "timestamp", "sentiment_score", F.explode("_words").alias("ngram"))
         .groupBy(F.window("timestamp", window).alias("window"), "community", "ngram")
         .agg(F.count(F.lit(1)).alias("frequency"), F.avg("sentiment_score").alias("mean_sentiment"))
         .select(
@@ -265,8 +270,13 @@ def watermarked_word_stats(spark: SparkSession, data_dir: str, window: str = WOR
         )
     )
     run_dir = new_run_dir(spark, "watermarked_word_stats")
-    out = _drain_to_parquet(words, run_dir)
-    return spark.read.parquet(out)
+    # Each micro-batch hands over the totals that it changed, so windows still open show up too.
+    totals = BatchPartitionedTable(spark, f"{run_dir}/totals", words.schema)
+    writer = words.writeStream.foreachBatch(totals.write).outputMode("update")
+    writer.option("checkpointLocation", f"{run_dir}/checkpoint").trigger(**DRAIN).start().awaitTermination()
+    key = ["window_start", "window_end", "community", "ngram"]
+    latest = totals.read().groupBy(*key).agg(F.max_by(F.struct("frequency", "mean_sentiment"), "batch_id").alias("t"))
+    return latest.select(*key, "t.*")
 
 
 def watermarked_dedup(spark: SparkSession, data_dir: str, resend_limit: str = RESEND_LIMIT) -> DataFrame:

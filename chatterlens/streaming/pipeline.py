@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from chatterlens.functions.sentiment import SentimentModel, with_sentiment
-from chatterlens.functions.text import content_words
+from chatterlens.functions.text import with_content_words
 from chatterlens.functions.timefns import event_time, floor_minute
 from chatterlens.operators.dedup import with_key
 from chatterlens.schemas import SCORED_COMMENT_COLUMNS
@@ -66,11 +66,8 @@ def word_summary(stop_words: Iterable[str]) -> Summary:
     words = list(stop_words)
 
     def contributions(rows: DataFrame) -> DataFrame:
-        occ = rows.select(
-            "community",
-            F.explode(content_words(F.col("body"), words)).alias("ngram"),
-            "sentiment_score",
-        )
+        listed = with_content_words(rows.select("community", "body", "sentiment_score"), words, "_words")
+        occ = listed.select("community", F.explode("_words").alias("ngram"), "sentiment_score")
         return occ.select(
             "community",
             "ngram",
@@ -143,6 +140,13 @@ def _mean(units: str = "score_units", scored: str = "scored"):
     return F.try_divide(F.col(units).cast("double") / F.lit(10_000.0), F.col(scored))
 
 
+def print_batch(rows: DataFrame, batch_id: int) -> None:
+    """Print every row of a micro-batch as JSON; the driver holds one partition at a time."""
+    print(f"Batch: {batch_id}")
+    for row in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
+        print(row[0])
+
+
 class CommentPipeline:
     """State and per-batch processing of the comment outputs."""
 
@@ -155,10 +159,10 @@ class CommentPipeline:
         topics: DataFrame | None,
         outputs: Iterable[str] = ("comments", "words"),
         compact_every: int = 100,
-        console_rows: int = 0,
+        console: bool = False,
     ):
         self.spark = spark
-        self.console_rows = console_rows
+        self.console = console
         self.root = root
         self.sentiment = sentiment
         self.topics = topics
@@ -190,10 +194,8 @@ class CommentPipeline:
     def process(self, messages: DataFrame, batch_id: int) -> None:
         rows = self.prepare(spread(messages)).persist()
         try:
-            if self.console_rows:
-                # Like a console sink: the first rows of each scored micro-batch.
-                print(f"Batch: {batch_id}")
-                rows.select(*SCORED_COMMENT_COLUMNS).show(self.console_rows, truncate=True)
+            if self.console:
+                print_batch(rows.select(*SCORED_COMMENT_COLUMNS), batch_id)
             if self.outputs & {"comments", "metrics", "series"}:
                 changes = self.last.record(rows, batch_id)
                 if "metrics" in self.outputs:

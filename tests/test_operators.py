@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, spark_rows
 
 from chatterlens.operators import dedup, serving, words
-from chatterlens.operators.ranking import number_within_group
+from chatterlens.operators.ranking import number_newest_first
 
 
-def test_number_within_group_matches_row_number(spark):
+def test_newest_first_matches_row_number(spark):
     rng = random.Random(7)
     # A skewed group ("hot") holds most rows; a null group is its own group.
-    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), rng.randint(0, 50), f"id{i:04d}") for i in range(600)]
-    df = spark.createDataFrame(rows, "g string, t int, id string")
-    got = number_within_group(df.withColumnRenamed("g", "community"), "community",
-                              [F.col("t").desc(), F.col("id").asc()], "pos")
+    rows = [(rng.choice(["hot"] * 8 + ["a", "b", None]), rng.randint(0, 90_000), f"id{i:04d}") for i in range(3000)]
+    df = spark.createDataFrame(rows, "community string, t long, id string").withColumn(
+        "timestamp", F.timestamp_seconds("t"))
     w = Window.partitionBy("community").orderBy(F.col("t").desc(), F.col("id").asc())
-    expected = df.withColumnRenamed("g", "community").withColumn("pos", F.row_number().over(w).cast("long"))
+    expected = df.withColumn("pos", F.row_number().over(w).cast("long"))
     cols = ["community", "t", "id", "pos"]
-    assert_same_rows(spark_rows(got, cols), spark_rows(expected, cols))
+    assert_same_rows(spark_rows(number_newest_first(df, "community", ties=("id",)), cols), spark_rows(expected, cols))
 
 
 def test_merge_of_merges_equals_merge(spark):

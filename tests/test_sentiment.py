@@ -87,13 +87,14 @@ def test_plan_has_no_python(spark, toy_model):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
-def test_joined_lexicon_path_equals_inline(spark, data_dir):
+def test_large_lexicon_scores_alike(spark, data_dir):
     from chatterlens.plans.context import JobContext
 
     ctx = JobContext(spark, data_dir)
-    joined_model = SentimentModel.from_tables(ctx.tables.lexicon, ctx.tables.modifiers, max_inline=0)
-    assert joined_model.valence is None
-    bodies = ctx.tables.stored_comments.select("id", "body")
-    inline = {r["id"]: r["sentiment_score"] for r in add_sentiment_score(bodies, ctx.sentiment).collect()}
-    joined = {r["id"]: r["sentiment_score"] for r in add_sentiment_score(bodies, joined_model).collect()}
-    assert inline == joined
+    # Words that no comment uses must not change a score.
+    unused = spark.range(250_000).select(F.concat(F.lit("unused"), "id").alias("token"), F.lit(1.0).alias("valence"))
+    lexicon = ctx.tables.lexicon.select("token", "valence").unionByName(unused)
+    large = SentimentModel.from_tables(lexicon, ctx.tables.modifiers)
+    bodies = ctx.tables.stored_comments.select("id", "body").limit(200)
+    small = {r["id"]: r["sentiment_score"] for r in add_sentiment_score(bodies, ctx.sentiment).collect()}
+    assert small == {r["id"]: r["sentiment_score"] for r in add_sentiment_score(bodies, large).collect()}

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from helpers import assert_same_rows, spark_rows
 
+from chatterlens.operators import words
 from chatterlens.plans import backfill, ingest, messages, stored, word_tables
 from chatterlens.sinks.writers import create_comment_tables
 from chatterlens.streaming.jobs import new_run_dir
@@ -33,6 +34,11 @@ def test_word_table_upsert_applies_a_batch_once(spark, data_dir):
     again = spark_rows(word_tables.upsert_word_table(spark, data_dir, fresh, root, 0), cols)
     assert_same_rows(first, expected)
     assert_same_rows(again, expected)
+    # A later batch adds to the newest version, also when it runs twice.
+    twice = words.merge_word_rows(word_tables.word_table_upsert(spark, data_dir).unionByName(fresh.select(*cols)))
+    for _ in range(2):
+        assert_same_rows(spark_rows(word_tables.upsert_word_table(spark, data_dir, fresh, root, 1), cols),
+                         spark_rows(twice, cols))
 
 
 def test_create_comment_tables(spark):
