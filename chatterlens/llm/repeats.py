@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.llm.batches import texts_of, whole_groups
+from chatterlens.storage import stored
 
 STEP = 0x9E3779B97F4A7C15
 
@@ -87,6 +88,18 @@ def runs(found: np.ndarray, wanted: np.ndarray, longest: int) -> Iterator[tuple[
                 yield at, min(longest, last - at)
 
 
+def _repeated_windows(table: pa.Table, units: Units, search: Search) -> list[np.ndarray]:
+    """For each run, which of its windows also start in a run of an earlier document."""
+    owners, counts = table.column("owner").to_numpy(), table.column("count").to_pylist()
+    classes = np.concatenate(search([units.split(p) for p in texts_of(table, "piece")], counts))
+    ids = np.repeat(owners, counts)
+    order = np.lexsort((ids, classes))
+    first = np.concatenate([[True], classes[order][1:] != classes[order][:-1]])
+    earliest = np.empty(len(classes), np.int64)
+    earliest[order] = ids[order][np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
+    return np.split(earliest < ids, np.cumsum(counts)[:-1])
+
+
 def repeated_spans(docs: DataFrame, units: Units, search: Search) -> DataFrame:
     """(row, starts, counts) for ``docs`` (doc_id, row, text): runs of windows that start in an earlier document too."""
 
@@ -115,18 +128,20 @@ def repeated_spans(docs: DataFrame, units: Units, search: Search) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, "anchor", 1 << 18):
-            pieces = [units.split(p) for p in texts_of(table, "piece")]
-            owners, counts = table.column("owner").to_numpy(), table.column("count").to_pylist()
-            classes = search(pieces, counts)
-            flat, ids = np.concatenate(classes), np.repeat(owners, counts)
-            order = np.lexsort((ids, flat))
-            first = np.concatenate([[True], flat[order][1:] != flat[order][:-1]])
-            earliest = np.empty(len(flat), np.int64)
-            earliest[order] = ids[order][np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-            repeated = np.split(earliest < ids, np.cumsum(counts)[:-1])
-            flags = pa.array([r.astype(np.uint8).tobytes() for r in repeated], pa.binary())
+            _, which, sizes = np.unique(table.column("anchor").to_numpy(), return_inverse=True, return_counts=True)
+            alone = sizes[which] == 1  # every document has the same run here, so there is nothing to compare
+            flags = [bytes(count) for count in table.column("count").to_pylist()]
+            compared = table.filter(pa.array(~alone))
+            if len(compared):
+                found = _repeated_windows(compared, units, search)
+                for at, repeated in zip(np.flatnonzero(~alone), found):
+                    flags[at] = repeated.astype(np.uint8).tobytes()
             yield pa.record_batch(
-                [table.column("digest").combine_chunks(), table.column("owner").combine_chunks(), flags],
+                [
+                    table.column("digest").combine_chunks(),
+                    table.column("owner").combine_chunks(),
+                    pa.array(flags, pa.binary()),
+                ],
                 names=["digest", "owner", "flags"],
             )
 
@@ -134,10 +149,12 @@ def repeated_spans(docs: DataFrame, units: Units, search: Search) -> DataFrame:
     found = narrow.mapInArrow(anchor_rows, "anchor long, doc_id long")
     shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     wanted = found.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    pieces = (
+    # Only what may repeat is written: a small part of the texts, which two steps below read.
+    pieces = stored(
         docs.join(wanted, "doc_id")
         .mapInArrow(run_rows, "anchor long, piece binary, doc_id long, row long, first long, count long")
-        .withColumn("digest", F.md5("piece"))
+        .withColumn("digest", F.md5("piece")),
+        "repeats",
     )
     # Equal runs of an anchor are compared once, on behalf of the earliest document that holds them.
     compared = (
