@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.operators.ranking import number_newest_first
+from chatterlens.operators.ranking import number_by_time
 
 from chatterlens.functions.sentiment import sentiment_tag
 from chatterlens.functions.timefns import event_time, floor_minute, round_score
@@ -112,7 +112,7 @@ def comment_feed(comments: DataFrame) -> DataFrame:
 
 
 def _newest_first(df: DataFrame, *tie_break: str) -> DataFrame:
-    return number_newest_first(df, "community", ties=tie_break)
+    return number_by_time(df, "community", ties=tie_break)
 
 
 def series_newest_first(series: DataFrame) -> DataFrame:
@@ -157,3 +157,19 @@ def headline_figures(comments: DataFrame) -> DataFrame:
     return main.join(authors, main["community"].eqNullSafe(F.col("_c")), "left").select(
         "community", "comments", "authors", "mean_score", *TAGS
     )
+
+
+def topic_figures(comments: DataFrame, topics: DataFrame) -> DataFrame:
+    """Headline figures for every row of ``topics`` (topic); zeros where a topic has no comments."""
+    watched = comments.join(topics.select(F.col("topic").alias("community")), "community", "left_semi")
+    figures = headline_figures(watched)
+    joined = topics.join(figures, topics["topic"] == figures["community"], "left")
+    return joined.select(
+        F.col("topic").alias("community"),
+        F.coalesce("comments", F.lit(0)).cast("long").alias("comments"),
+        F.coalesce("authors", F.lit(0)).cast("long").alias("authors"),
+        "mean_score",
+        round_score("mean_score").alias("shown_score"),
+        sentiment_tag("mean_score").alias("overall_tag"),
+        *[F.coalesce(t, F.lit(0)).cast("long").alias(t) for t in TAGS],
+    )

@@ -226,22 +226,7 @@ def round_score_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def dashboard_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline figures per watched topic, topics without comments included."""
     ctx = JobContext(spark, data_dir)
-    stored = ctx.tables.stored_comments
-    topics = ctx.topics
-    watched = stored.join(
-        topics.select(F.col("topic").alias("community")), "community", "left_semi"
-    )
-    figures = serving.headline_figures(watched)
-    joined = topics.join(figures, topics["topic"] == figures["community"], "left")
-    return joined.select(
-        F.col("topic").alias("community"),
-        F.coalesce("comments", F.lit(0)).cast("long").alias("comments"),
-        F.coalesce("authors", F.lit(0)).cast("long").alias("authors"),
-        "mean_score",
-        round_score("mean_score").alias("shown_score"),
-        sentiment_tag("mean_score").alias("overall_tag"),
-        *[F.coalesce(t, F.lit(0)).cast("long").alias(t) for t in serving.TAGS],
-    )
+    return serving.topic_figures(ctx.tables.stored_comments, ctx.topics)
 
 
 def flair_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -391,23 +376,6 @@ def save_stored_tokens(spark: SparkSession, data_dir: str, out_path: str) -> Non
     write_table(stored_tokens(spark, data_dir), out_path, sort_by=["created", "id"])
 
 
-def dashboard_panels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Every dashboard panel for the watched topics: figures, series, top words and feed."""
-    from chatterlens.plans import word_tables
-
-    topics = JobContext(spark, data_dir).topics.select(F.col("topic").alias("community"))
-
-    def watched(df: DataFrame) -> DataFrame:
-        return df.join(topics, "community", "left_semi")
-
-    return {
-        "figures": dashboard_snapshot(spark, data_dir),
-        "sentiment_per_second": watched(sentiment_per_second(spark, data_dir)),
-        "tags_per_minute": watched(tags_per_minute(spark, data_dir)),
-        "top_words": watched(word_tables.top_words(spark, data_dir)),
-        "feed_newest_first": serving.feed_newest_first(watched(comment_feed(spark, data_dir))),
-    }
-
 FLAIR_SENTIMENT_SQL = """
 SELECT community, flair, count(*) AS comments, avg(CAST(sentiment_score AS DOUBLE)) AS mean_score,
        count(*) FILTER (WHERE sentiment_tag = 'positive') AS positive,

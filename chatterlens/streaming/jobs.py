@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 from chatterlens.functions.text import with_content_words
 from chatterlens.operators.words import MIN_FREQUENCY
 from chatterlens.plans.context import JobContext
+from chatterlens.plans.dashboard import all_panels, panel_tables
 from chatterlens.plans.ingest import enrich
 from chatterlens.schemas import SCORED_COMMENT_COLUMNS
 from chatterlens.sinks.tables import BatchPartitionedTable
 from chatterlens.sources import messages as msg
 from chatterlens.sources.tables import table_path
-from chatterlens.storage import new_folder
+from chatterlens.storage import new_folder, stored
 from chatterlens.streaming.pipeline import CommentPipeline, print_batch
 
 MESSAGE_TABLE = "comment_messages"
@@ -213,6 +214,19 @@ def stream_multi_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return multi_topic_report(pipeline, JobContext(spark, data_dir).topics)
 
 
+def live_dashboard(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Run the whole service: one read of the stream keeps both tables, and the panels show them.
+
+    Every micro-batch commits the comments and the word table together, and
+    panels are computed from what is committed, so they are current whenever
+    they are read. An error in any output ends the query and is raised here.
+    With the same ``run_dir`` the next start continues from the checkpoint.
+    """
+    pipeline = run_pipeline(spark, data_dir, ("comments", "words"), "live_dashboard", run_dir=run_dir)
+    comments = stored(pipeline.comments(), "live_dashboard")  # most panels read it
+    return all_panels(panel_tables(comments, pipeline.word_table(), JobContext(spark, data_dir).topics))
+
+
 def resume_comment_streams(
     spark: SparkSession, data_dir: str, messages_folder: str, max_files_per_trigger: int = 1
 ) -> DataFrame:

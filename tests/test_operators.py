@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, spark_rows
 
 from chatterlens.operators import dedup, serving, words
-from chatterlens.operators.ranking import number_newest_first
+from chatterlens.operators.ranking import number_by_time
 
 
 def test_newest_first_matches_row_number(spark):
@@ -20,7 +20,7 @@ def test_newest_first_matches_row_number(spark):
     w = Window.partitionBy("community").orderBy(F.col("t").desc(), F.col("id").asc())
     expected = df.withColumn("pos", F.row_number().over(w).cast("long"))
     cols = ["community", "t", "id", "pos"]
-    assert_same_rows(spark_rows(number_newest_first(df, "community", ties=("id",)), cols), spark_rows(expected, cols))
+    assert_same_rows(spark_rows(number_by_time(df, "community", ties=("id",)), cols), spark_rows(expected, cols))
 
 
 def test_merge_of_merges_equals_merge(spark):

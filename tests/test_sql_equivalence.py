@@ -4,7 +4,7 @@ import pytest
 
 from helpers import assert_same_rows, duckdb_frame, rows_of, spark_rows
 
-from chatterlens.plans import backfill, messages, stored, word_tables
+from chatterlens.plans import backfill, insights, messages, stored, word_tables
 
 CASES = [
     ("sentiment_per_second", stored.sentiment_per_second, stored.SENTIMENT_PER_SECOND_SQL),
@@ -39,6 +39,8 @@ CASES = [
     ("duplicate_messages", messages.duplicate_messages, messages.DUPLICATE_MESSAGES_SQL),
     ("undecodable_messages", messages.undecodable_messages, messages.UNDECODABLE_MESSAGES_SQL),
     ("dashboard_snapshot", stored.dashboard_snapshot, stored.DASHBOARD_SNAPSHOT_SQL),
+    ("sentiment_alerts", insights.sentiment_alerts, insights.SENTIMENT_ALERTS_SQL),
+    ("community_overlap", insights.community_overlap, insights.COMMUNITY_OVERLAP_SQL),
     ("flatten_raw", backfill.flatten_raw, backfill.FLATTEN_RAW_SQL),
     ("backfill_merge", backfill.backfill_merge, backfill.BACKFILL_MERGE_SQL),
     ("dump_stream_reconcile", backfill.dump_stream_reconcile, backfill.DUMP_STREAM_RECONCILE_SQL),

@@ -1,4 +1,4 @@
-"""Write steps: saved tables, versioned upserts, table creation and dashboard panels."""
+"""Write steps: saved tables, versioned upserts and table creation."""
 
 from pyspark.sql import functions as F
 
@@ -47,12 +47,3 @@ def test_create_comment_tables(spark):
     create_comment_tables(spark, "chatterlens_test", location)
     assert spark.table("chatterlens_test.comments").columns[:3] == ["id", "author", "body"]
     assert spark.table("chatterlens_test.word_table").count() == 0
-
-
-def test_dashboard_panels_cover_watched_topics(spark, data_dir):
-    panels = stored.dashboard_panels(spark, data_dir)
-    assert set(panels) == {"figures", "sentiment_per_second", "tags_per_minute", "top_words", "feed_newest_first"}
-    topics = {r["topic"] for r in messages.topic_requests(spark, data_dir).collect()}
-    for name, df in panels.items():
-        seen = {r["community"] for r in df.select("community").distinct().collect()}
-        assert seen <= topics, name
