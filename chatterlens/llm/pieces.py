@@ -13,16 +13,15 @@ import math
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import chain
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chatterlens.llm.batches import texts_of
-
 MARK = "▁"
 #: Bytes of text whose words are sorted together.
 SORTED_BYTES = 8 << 20
@@ -38,7 +37,12 @@ class Vocabulary:
     byte_ids: list[int]
     byte_score: float
     spelling: list[bytes]
-    longest: int
+
+    @cached_property
+    def endings(self) -> dict[str, tuple[int, float]]:
+        """The pieces and, at a score of minus infinity, all strings that pieces end in."""
+        tails = {piece[i:]: (-1, -math.inf) for piece in self.pieces for i in range(1, len(piece))}
+        return tails | self.pieces
 
 
 def load_vocabulary(path: str) -> Vocabulary:
@@ -62,12 +66,12 @@ def load_vocabulary(path: str) -> Vocabulary:
     byte_ids = [model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
     for b, i in enumerate(byte_ids):
         spelling[i] = bytes([b])
-    return Vocabulary(pieces, byte_ids, min(scores[i] for i in used) - 1, spelling, max(map(len, pieces)))
+    return Vocabulary(pieces, byte_ids, min(scores[i] for i in used) - 1, spelling)
 
 
 def best_pieces(words: Iterable[str], vocabulary: Vocabulary) -> Iterator[tuple[str, list[int]]]:
     """The best-scoring pieces of each word, in sorted order of the words."""
-    pieces, longest = vocabulary.pieces, vocabulary.longest
+    ending = vocabulary.endings.get
     before = ""
     scores: list[float] = [0.0]  # the best up to each character
     steps: list[tuple[int, int]] = [(0, -1)]  # where its last piece starts, and the piece's id; -1 for bytes
@@ -79,10 +83,11 @@ def best_pieces(words: Iterable[str], vocabulary: Vocabulary) -> Iterator[tuple[
         for end in range(shared + 1, len(word) + 1):
             best = scores[end - 1] + vocabulary.byte_score * len(word[end - 1].encode())
             step = (end - 1, -1)
-            for start in range(max(0, end - longest), end):
-                found = pieces.get(word[start:end])
-                if found and scores[start] + found[1] > best:
+            start = end - 1
+            while start >= 0 and (found := ending(word[start:end])):  # else no longer piece ends here either
+                if scores[start] + found[1] >= best:
                     best, step = scores[start] + found[1], (start, found[0])
+                start -= 1
             scores.append(best)
             steps.append(step)
         ids, at = [], len(word)
@@ -95,18 +100,33 @@ def best_pieces(words: Iterable[str], vocabulary: Vocabulary) -> Iterator[tuple[
         before = word
 
 
-def encode_texts(texts: list[str], vocabulary: Vocabulary, known: dict[str, list[int]]) -> Iterator[np.ndarray]:
-    """Ids of each text; ``known`` carries the pieces of earlier words along."""
-    split = [[" " + word for word in text.split(" ")] if text else [] for text in texts]
+def encode_texts(texts: pa.StringArray, vocabulary: Vocabulary, known: dict[str, list[int]]) -> pa.ListArray:
+    """Ids of each text; ``known`` carries the pieces of earlier words along.
+
+    Only distinct words are looked at one by one; Arrow puts their pieces in place.
+    """
+    split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
+    words = split.flatten().dictionary_encode()
+    distinct = words.dictionary.to_pylist()
     if len(known) > REMEMBERED_WORDS:
         known.clear()
-    known.update(best_pieces(set(chain.from_iterable(split)).difference(known), vocabulary))
-    for words in split:
-        yield np.array(list(chain.from_iterable(map(known.__getitem__, words))), np.int32)
+    new = {" " + word for word in distinct if word not in known}
+    known.update((word[1:], ids) for word, ids in best_pieces(new, vocabulary))
+    pieces = pa.array(map(known.__getitem__, distinct), pa.list_(pa.int32())).take(words.indices)
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy(), dtype=np.int64)
+    offsets = pieces.offsets.to_numpy()[np.concatenate([[0], ends])]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces.values)
 
 
-def decode_ids(ids: np.ndarray, vocabulary: Vocabulary) -> bytes:
-    return b"".join(map(vocabulary.spelling.__getitem__, ids.tolist()))[1:]
+def decode_ids(ids: pa.ListArray, spelling: pa.BinaryArray) -> pa.StringArray:
+    """The texts that lists of ids stand for; a null list gives a null text."""
+    spelled = spelling.take(ids.flatten())
+    ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(), dtype=np.int64)
+    _, starts, data = spelled.buffers()
+    # The spelled pieces lie one after the other, so a text is the stretch from its first piece to its last.
+    offsets = np.frombuffer(starts, np.int32, len(spelled) + 1)[np.concatenate([[0], ends])]
+    marked = pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(offsets), data])
+    return pc.if_else(ids.is_valid(), pc.binary_replace_slice(marked, 0, 1, b""), None).cast(pa.string())
 
 
 def _shared_file(docs: DataFrame, path: str) -> str:
@@ -126,14 +146,12 @@ def encode_documents(docs: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, known = load_vocabulary(SparkFiles.get(name)), {}
         for batch in batches:
-            texts = [t.decode("utf-8", "replace") for t in texts_of(batch)]
-            ends = np.cumsum([len(t) for t in texts]) // SORTED_BYTES
+            texts = pc.fill_null(batch.column("text"), "")
+            ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // SORTED_BYTES
             first = 0
             while first < len(texts):
                 last = int(np.searchsorted(ends, ends[first], side="right"))
-                found = list(encode_texts(texts[first:last], vocabulary, known))
-                offsets = np.cumsum([0, *map(len, found)]).astype(np.int32)
-                ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found)))
+                ids = encode_texts(texts.slice(first, last - first), vocabulary, known)
                 yield pa.record_batch([batch.column("doc_id").slice(first, last - first), ids], names=["doc_id", "ids"])
                 first = last
 
@@ -145,13 +163,9 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
     name = _shared_file(encoded, model)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = load_vocabulary(SparkFiles.get(name))
+        spelling = pa.array(load_vocabulary(SparkFiles.get(name)).spelling, pa.binary())
         for batch in batches:
-            texts = [None if x is None else decode_ids(x.values.to_numpy(), vocabulary) for x in _lists(batch)]
-            text = pa.array(texts, pa.binary()).cast(pa.string())
+            text = decode_ids(batch.column("ids"), spelling)
             yield pa.record_batch([batch.column("doc_id"), batch.column("ids"), text], names=["doc_id", "ids", "text"])
 
-    def _lists(batch: pa.RecordBatch) -> Iterator[pa.ListScalar | None]:
-        return (x if x.is_valid else None for x in batch.column("ids"))
-
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id long, ids array<int>, text string")
