@@ -105,7 +105,8 @@ def encode_texts(texts: pa.StringArray, vocabulary: Vocabulary, known: dict[str,
 
     Only distinct words are looked at one by one; Arrow puts their pieces in place.
     """
-    split = pc.split_pattern(pc.if_else(pc.equal(texts, ""), None, texts), " ")
+    filled = pc.fill_null(pc.greater(pc.binary_length(texts), 0), False)
+    split = pc.split_pattern(texts.filter(filled), " ")
     words = split.flatten().dictionary_encode()
     distinct = words.dictionary.to_pylist()
     if len(known) > REMEMBERED_WORDS:
@@ -113,7 +114,9 @@ def encode_texts(texts: pa.StringArray, vocabulary: Vocabulary, known: dict[str,
     new = {" " + word for word in distinct if word not in known}
     known.update((word[1:], ids) for word, ids in best_pieces(new, vocabulary))
     pieces = pa.array(map(known.__getitem__, distinct), pa.list_(pa.int32())).take(words.indices)
-    ends = np.cumsum(pc.fill_null(pc.list_value_length(split), 0).to_numpy(), dtype=np.int64)
+    counts = np.zeros(len(texts), np.int64)
+    counts[filled.to_numpy(zero_copy_only=False)] = pc.list_value_length(split).to_numpy()
+    ends = np.cumsum(counts)
     offsets = pieces.offsets.to_numpy()[np.concatenate([[0], ends])]
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pieces.values)
 
