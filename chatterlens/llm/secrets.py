@@ -41,8 +41,18 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]{14,}"),
     Rule("hex", r"[0-9a-f]{16,}"),
 )
+#: A private key from its first line to its last. Where the last line is missing, the key's headers and long
+#: runs of base64 are taken, and then one shorter run that fills its line or ends in padding.
+#: The repeats give nothing back, so a text of any length needs no deep stack.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:"
+    r"[^-]*+(?:-{1,4}+[^-]++)*+-{5,6}END [A-Z ]{0,20}PRIVATE KEY-----"
+    r"|"
+    r"""(?:[\s"'>#*|,]*+(?:Proc-Type: ?4,ENCRYPTED|DEK-Info: ?[A-Z0-9-]+,[0-9A-Fa-f]+|[A-Za-z0-9+/=\\]{16,}+))*+"""
+    r"(?:[ \t]*+\r?\n?[ \t]*+[A-Za-z0-9+/\\]{1,15}+(?:=++|(?![ \t]*+[^\s])))?+)"
+)
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("hosting_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]+"),
