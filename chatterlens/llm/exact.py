@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.llm.batches import texts_of, whole_groups
-from chatterlens.storage import stored
+from chatterlens.storage import ROW, numbered, stored
 
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
 #: Bytes by which documents are first split; each further split looks at four times as many.
@@ -55,7 +55,7 @@ _COLLAPSED = pa.schema(
     [
         ("row", pa.int64()),
         ("text", pa.binary()),
-        ("ids", pa.list_(pa.int64())),
+        ("names", pa.list_(pa.int64())),
         ("best", pa.int32()),
         ("best_id", pa.int64()),
         ("best_chars", pa.int64()),
@@ -69,15 +69,16 @@ def _rank(doc_id: int | None, chars: int) -> tuple:
 
 
 def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for the equal texts of a batch: the text without white space, all ids, and the best of them."""
+    """One row for the equal texts of a batch: the text without white space, all names, and the best row."""
     row = TaskContext.get().partitionId() << 40
     for batch in batches:
         texts = [t.translate(None, WHITE_SPACE) for t in texts_of(batch)]
         members = list(zip(batch.column("doc_id").to_pylist(), batch.column("chars").to_pylist()))
+        names = batch.column("name").to_pylist()
         out = []
         for row, group in enumerate(equal_groups(texts), row):
             best = min(range(len(group)), key=lambda i: _rank(*members[group[i]]))
-            out.append((row, texts[group[0]], [members[i][0] for i in group], best, *members[group[best]]))
+            out.append((row, texts[group[0]], [names[i] for i in group], best, *members[group[best]]))
         row += 1
         if out:
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out), _COLLAPSED)], schema=_COLLAPSED)
@@ -106,23 +107,31 @@ def _task_prefix(texts: DataFrame) -> Column:
     return prefix
 
 
-def exact_duplicates(docs: DataFrame, describe: Callable[[bytes], str] | None = None) -> DataFrame:
+def exact_duplicates(
+    docs: DataFrame, describe: Callable[[bytes], str] | None = None, name: str = "doc_id"
+) -> DataFrame:
     """(doc_id, keep_id, group_size, kept, description): which document stands for each text.
 
     Texts are equal when they are identical without ASCII white space. Of
     equal texts the row with the most code points in its original text stays,
     then the smallest id. ``describe`` is applied once to each distinct
-    normalised text; without it ``description`` is null.
+    normalised text; without it ``description`` is null. ``name`` is the column
+    of numbers that stands for a row in the result, in place of ``doc_id``.
 
     A null text counts as empty. Repeated rows count each time, and one of
     them stays. Rows without an id rank behind all others of their length. An empty table
     gives an empty one.
     """
     chars = F.coalesce(F.length("text"), F.lit(0)).cast("long")
-    narrow = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", chars.alias("chars"))
+    narrow = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col(name).cast("long").alias("name"),
+        "text",
+        chars.alias("chars"),
+    )
     texts = stored(
         narrow.mapInArrow(
-            _collapse, "row long, text binary, ids array<long>, best int, best_id long, best_chars long"
+            _collapse, "row long, text binary, names array<long>, best int, best_id long, best_chars long"
         ),
         "exact_duplicates",
     )
@@ -143,17 +152,17 @@ def exact_duplicates(docs: DataFrame, describe: Callable[[bytes], str] | None =
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), kinds)], names=names)
 
     decisions = (
-        texts.select("row", "text", "best_id", "best_chars", F.size("ids").cast("long").alias("size"))
+        texts.select("row", "text", "best_id", "best_chars", F.size("names").cast("long").alias("size"))
         .withColumn("prefix", _task_prefix(texts))
         .repartition("prefix")
         .sortWithinPartitions("prefix")
         .mapInArrow(decide, "row long, keep_row long, keep_id long, group_size long, description string")
     )
     return (
-        texts.select("row", "best", F.posexplode("ids").alias("at", "doc_id"))
+        texts.select("row", "best", F.posexplode("names").alias("at", name))
         .join(decisions, "row")
         .select(
-            "doc_id",
+            name,
             "keep_id",
             "group_size",
             ((F.col("row") == F.col("keep_row")) & (F.col("at") == F.col("best"))).alias("kept"),
@@ -163,6 +172,10 @@ def exact_duplicates(docs: DataFrame, describe: Callable[[bytes], str] | None =
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns. Rows without an id stay, as nothing names them."""
-    dropped = exact_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("stays")).where("not stays")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """One row of each text, with all its columns, chosen as in ``exact_duplicates``.
+
+    Rows are told apart by their place, so repeated ids and missing ones make no difference.
+    """
+    rows = numbered(docs, "distinct_documents")
+    dropped = exact_duplicates(rows, name=ROW).where("not kept").select(ROW)
+    return rows.join(dropped, ROW, "left_anti").select(docs.columns)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.llm.batches import texts_of, whole_groups
 from chatterlens.llm.components import connected_components
-from chatterlens.storage import kept
+from chatterlens.storage import ROW, kept, numbered
 
 BITS = 64
 WORDS = 3
@@ -207,10 +207,13 @@ def near_duplicates(docs: DataFrame, words: int = WORDS, max_bits: int = MAX_BIT
 
 
 def one_per_group(docs: DataFrame, words: int = WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The documents without near copies: of each group the one with the smallest id stays.
+    """The documents without near copies: of each group the row with the smallest id stays.
 
-    Rows without an id stay, as nothing names them.
+    Rows without an id rank behind all others. Of rows with equal ids one stays in each group.
     """
-    groups = near_duplicates(docs.select("doc_id", "text"), words, max_bits)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs, "one_per_group")
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), words, max_bits)
+    groups = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    rank = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
+    stays = groups.groupBy("component_id").agg(F.min(rank)[ROW].alias(ROW)).select(ROW)
+    return rows.join(stays, ROW, "left_semi").select(docs.columns)

@@ -6,6 +6,10 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+#: The column that tells rows apart in a numbered table.
+ROW = "_row"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -42,3 +46,8 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     path = new_folder(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame, job: str) -> DataFrame:
+    """The same rows, stored with a number of their own in ``ROW``, which stays the same each time they are read."""
+    return stored(df.withColumn(ROW, F.monotonically_increasing_id()), job)

@@ -4,6 +4,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 from chatterlens.llm import exact, simhash
 from chatterlens.llm.components import connected_components
@@ -81,3 +82,13 @@ def test_odd_rows(spark, odd_docs, no_docs):
     assert exact.distinct_documents(odd_docs).columns == odd_docs.columns
     assert simhash.near_duplicates(odd_docs).count() == odd_docs.count()
     assert simhash.one_per_group(odd_docs).columns == odd_docs.columns
+
+
+@pytest.mark.parametrize("dedup", [exact.distinct_documents, simhash.one_per_group])
+def test_dedup_decides_row_by_row(spark, dedup):
+    one, two = (" ".join(f"{c}{i}" for i in range(60)) for c in "ab")
+    rows = [(5, one, "x"), (5, one, "x"), (None, one, "x"), (7, one, "x"),  # a repeated row, and copies
+            (7, two, "y"), (None, "only here", "z"), (None, "only here", "z")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3)
+    found = sorted(map(tuple, dedup(docs).collect()), key=lambda r: r[2])
+    assert found == [(5, one, "x"), (7, two, "y"), (None, "only here", "z")]
