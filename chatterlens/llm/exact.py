@@ -84,7 +84,7 @@ def _collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*out), _COLLAPSED)], schema=_COLLAPSED)
 
 
-def _task_prefix(texts: DataFrame) -> Column:
+def task_prefix(texts: DataFrame) -> Column:
     """For each text, leading bytes that few texts share, or the whole text.
 
     Prefixes that too many texts share are counted by Spark and listed here:
@@ -153,7 +153,7 @@ def exact_duplicates(
 
     decisions = (
         texts.select("row", "text", "best_id", "best_chars", F.size("names").cast("long").alias("size"))
-        .withColumn("prefix", _task_prefix(texts))
+        .withColumn("prefix", task_prefix(texts))
         .repartition("prefix")
         .sortWithinPartitions("prefix")
         .mapInArrow(decide, "row long, keep_row long, keep_id long, group_size long, description string")

@@ -4,8 +4,10 @@ Every window of ``width`` units (bytes or words) has an anchor: the short
 stretch inside it with the smallest hash. Equal windows have equal anchors,
 so only windows whose anchor occurs in several documents can repeat. Those
 that share an anchor stand next to each other in a document; such a run of
-windows travels as one text, and equal runs travel once. All runs of an
+windows travels as one text, and equal runs travel once. The runs of an
 anchor meet in one task, where the caller's search compares their windows.
+An anchor with too many windows for that is split: its windows are dealt by
+their beginnings, which grow longer until each group fits a task.
 """
 
 from __future__ import annotations
@@ -19,9 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.llm.batches import texts_of, whole_groups
+from chatterlens.llm.exact import task_prefix
 from chatterlens.storage import stored
 
 STEP = 0x9E3779B97F4A7C15
+#: An anchor with more windows than this, copies included, does not go to a task as a whole.
+CROWDED = 1 << 14
 
 #: Takes runs (their units, and how many windows start in each) and gives each window a class:
 #: equal windows have equal classes.
@@ -100,6 +105,49 @@ def _repeated_windows(table: pa.Table, units: Units, search: Search) -> list[np.
     return np.split(earliest < ids, np.cumsum(counts)[:-1])
 
 
+def _split_anchors(distinct: DataFrame, units: Units, search: Search) -> DataFrame:
+    """(digest, owner, flags) for distinct runs whose anchors are crowded, each window on its own."""
+
+    def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = (batch.column(c).to_pylist() for c in ("digest", "owner", "count"))
+            for digest, owner, count, piece in zip(*columns, texts_of(batch, "piece")):
+                parts = units.split(piece)
+                texts = [units.join(parts[at : at + units.width]) for at in range(count)]
+                yield pa.record_batch(
+                    [pa.array([digest] * count), pa.array([owner] * count), pa.array(range(count), pa.int64()),
+                     pa.array(texts, pa.binary())],
+                    names=["digest", "owner", "at", "text"],
+                )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "prefix", 1 << 18):
+            single = table.select(["owner"]).append_column("piece", table.column("text"))
+            single = single.append_column("count", pa.array([1] * len(table), pa.int64()))
+            repeated = pa.array(np.concatenate(_repeated_windows(single, units, search)))
+            columns = [table.column(c).combine_chunks() for c in ("digest", "owner", "at")]
+            yield pa.record_batch([*columns, repeated], names=["digest", "owner", "at", "repeated"])
+
+    windows = stored(distinct.mapInArrow(window_rows, "digest string, owner long, at long, text binary"), "windows")
+    dealt = windows.withColumn("prefix", task_prefix(windows))
+    below = (
+        dealt.where("prefix != text")
+        .repartition("prefix")
+        .sortWithinPartitions("prefix")
+        .mapInArrow(compare, "digest string, owner long, at long, repeated boolean")
+    )
+    # Where a beginning has grown to the whole window, its group holds equal windows only.
+    whole = dealt.where("prefix = text").drop("prefix")
+    earliest = whole.groupBy("text").agg(F.min("owner").alias("earliest"))
+    repeated = (F.col("earliest") < F.col("owner")).alias("repeated")
+    whole = whole.join(earliest, "text").select("digest", "owner", "at", repeated)
+    marks = F.transform(
+        F.array_sort(F.collect_list(F.struct("at", "repeated"))),
+        lambda w: F.when(w["repeated"], F.lit("\x01")).otherwise(F.lit("\x00")),
+    )
+    return below.union(whole).groupBy("digest", "owner").agg(F.array_join(marks, "").cast("binary").alias("flags"))
+
+
 def repeated_spans(docs: DataFrame, units: Units, search: Search) -> DataFrame:
     """(row, starts, counts) for ``docs`` (doc_id, row, text): runs of windows that start in an earlier document too."""
 
@@ -157,13 +205,24 @@ def repeated_spans(docs: DataFrame, units: Units, search: Search) -> DataFrame:
         "repeats",
     )
     # Equal runs of an anchor are compared once, on behalf of the earliest document that holds them.
+    def distinct(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("anchor", "digest", "count").agg(
+            F.min("doc_id").alias("owner"), F.first("piece").alias("piece")
+        )
+
+    crowded = stored(
+        pieces.groupBy("anchor").agg(F.sum("count").alias("windows")).where(F.col("windows") > CROWDED).select("anchor"),
+        "crowded",
+    )
+    split = not crowded.isEmpty()
     compared = (
-        pieces.groupBy("anchor", "digest", "count")
-        .agg(F.min("doc_id").alias("owner"), F.first("piece").alias("piece"))
+        distinct(pieces.join(crowded, "anchor", "left_anti") if split else pieces)
         .repartition("anchor")
         .sortWithinPartitions("anchor")
         .mapInArrow(compare, "digest string, owner long, flags binary")
     )
+    if split:
+        compared = compared.union(_split_anchors(distinct(pieces.join(crowded, "anchor", "left_semi")), units, search))
     placed = pieces.select("digest", "doc_id", "row", "first", "count").join(compared, "digest")
     every = F.expr("repeat('\\u0001', cast(count as int))").cast("binary")
     return placed.groupBy("row").agg(

@@ -1,8 +1,8 @@
 """Removing passages that an earlier document holds too, by means of suffix trees.
 
-The tree of all suffixes is cut into subtrees by prefixes: only the suffixes
-around a prefix that several documents share are kept, and each such prefix
-goes to one task. There the subtree is grown level by level. A branch with a
+The tree of all suffixes is cut into parts: only the suffixes around a stretch
+that several documents share are kept, and each such stretch goes to one task,
+or, where it has too many suffixes, each of their prefixes. There the subtree is grown level by level. A branch with a
 single suffix is a leaf and stops; a branch that reaches the depth of a whole
 passage is a deep internal node, and its suffixes are the repeats.
 """

@@ -4,8 +4,9 @@ import random
 
 import pytest
 
+from chatterlens.llm import exact, repeats
 from chatterlens.llm.suffix_array import suffix_array, without_repeated_bytes
-from chatterlens.llm.suffix_tree import without_repeated_passages
+from chatterlens.llm.suffix_tree import WORDS, deep_nodes, without_repeated_passages
 
 
 def expected(found: dict[int, list | bytes], width: int = 50) -> dict[int, list[bool]]:
@@ -45,6 +46,35 @@ def test_repeats_equal_a_scan_of_all_windows(spark, remove, split):
         assert bytes(r.kept) == (bytes(rest) if split is bytes else b" ".join(rest))
 
 
+@pytest.mark.parametrize("remove, split", [(without_repeated_bytes, bytes), (without_repeated_passages, bytes.split)])
+def test_crowded_anchors_are_split(spark, monkeypatch, remove, split):
+    monkeypatch.setattr(repeats, "CROWDED", 60)
+    monkeypatch.setattr(exact, "GROUP_TEXTS", 3)
+    test_repeats_equal_a_scan_of_all_windows(spark, remove, split)
+
+
+def test_no_search_gets_all_windows_of_a_common_passage(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 500)
+
+    def search(pieces, counts):
+        assert len(pieces) < 1500
+        return deep_nodes(pieces, counts)
+
+    passage = " ".join(f"p{i}" for i in range(60))
+    rows = [(i, i, f"{' '.join(f'a{i}x{k}' for k in range(30))} {passage} z{i}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, row long, text string")
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"  # small groups share a search up to the end of a batch
+    before = spark.conf.get(size)
+    spark.conf.set(size, 200)
+    try:
+        found = {r.row: r.repeats for r in repeats.repeated_spans(docs, WORDS, search).collect()}
+    finally:
+        spark.conf.set(size, before)
+    for i in (0, 1, 1999):
+        gone = repeats.covered(91, 50, found[i])
+        assert gone.tolist() == [i > 0 and 30 <= k < 90 for k in range(91)]
+
+
 @pytest.mark.parametrize("remove", [without_repeated_bytes, without_repeated_passages])
 def test_odd_rows(remove, odd_docs, no_docs):
     assert remove(no_docs).count() == 0
