@@ -9,9 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chatterlens.llm.exact import exact_duplicates
+from chatterlens.llm.infill import fill_in_middle, restored
 from chatterlens.llm.packing import pack_documents
 from chatterlens.llm.pieces import decode_documents, encode_documents
 from chatterlens.llm.quality import fit_quality_model, quality_verdicts
+from chatterlens.llm.runs import periodic_runs
 from chatterlens.llm.secrets import BASE_RULES, with_secret_spans
 from chatterlens.llm.simhash import near_duplicates
 from chatterlens.llm.suffix_array import without_repeated_bytes
@@ -124,3 +126,35 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     """What each document loses to passages of earlier documents, with a digest of the rest."""
     found = without_repeated_passages(_table(spark, data_dir, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document rearranged for filling in a middle, as digests of the result and of the text restored from it."""
+    found = fill_in_middle(_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(), 256).alias("restored_sha256"),
+    )
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """For each document the number of periodic runs, the longest one, and digests of all runs and of the collapsed text."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = periodic_runs(docs).withColumn("longest", longest)
+    length, start, period = F.col("longest.length"), -F.col("longest.col2"), -F.col("longest.col3")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        start.alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
