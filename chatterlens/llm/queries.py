@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from chatterlens.llm.exact import exact_duplicates
 from chatterlens.llm.infill import fill_in_middle, restored
+from chatterlens.llm.katz import katz_scores
 from chatterlens.llm.packing import pack_documents
 from chatterlens.llm.pieces import decode_documents, encode_documents
 from chatterlens.llm.quality import fit_quality_model, quality_verdicts
@@ -128,6 +129,15 @@ def documents_without_repeated_passages(spark: SparkSession, data_dir: str) -> D
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
 
 
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a backoff model; one document in ten, drawn by its id, is held out from learning."""
+    learns = F.crc32(F.col("doc_id").cast("string")) % 10 != 0
+    found = katz_scores(_table(spark, data_dir, "documents"), learns)
+    return found.select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document rearranged for filling in a middle, as digests of the result and of the text restored from it."""
     found = fill_in_middle(_table(spark, data_dir, "documents"))
