@@ -9,19 +9,22 @@ Texts are read once, in blocks of some million words. A block asks two tables
 that grow with the texts: one, partitioned by word, for the words that it
 holds, and one, partitioned by a pair's first word, for its distinct pairs.
 The answers come back as counts, from which the block scores its texts word by
-word. Pairs travel as sorted and compressed columns of numbers, about four
-bytes for each.
+word. Words and pairs travel as sorted and compressed columns, in a few bytes
+each.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chatterlens.llm.batches import texts_of, whole_groups
 from chatterlens.storage import ROW, numbered, stored
@@ -32,10 +35,14 @@ END = b"\n"
 DISCOUNTED = 5
 #: A further word that every distribution counts as unseen, so that something is left for words to come.
 UNSEEN = 0.1
-#: Words read before a block closes, and pairs that go to one group of the pair table.
+#: Words read before a block closes.
 BLOCK_WORDS = 2_000_000
-GROUP_PAIRS = 1_000_000
+#: Words of text for each group of the word table, which gets the distinct words of every block, and of the pair table.
+WORD_GROUP = 20_000_000
+PAIR_GROUP = 1_000_000
 
+_TOKEN, _COUNT = np.dtype("<u4"), np.dtype("<i8")
+_WORD = np.dtype([("at", "<i8"), ("number", "<i8"), ("count", "<i8")])
 _PAIR = np.dtype([("first", "<i8"), ("second", "<i8"), ("known", "<i8"), ("count", "<i8")])
 
 
@@ -76,20 +83,20 @@ class WordShares:
 
 def packed(table: np.ndarray) -> bytes:
     """Numbers compressed byte position by byte position, so that high zero bytes take no room."""
-    columns = table.view(np.uint8).reshape(len(table), -1).T
-    return pa.compress(np.ascontiguousarray(columns), codec="zstd", asbytes=True)
+    return zstandard.compress(np.ascontiguousarray(table.view(np.uint8).reshape(len(table), -1).T))
 
 
-def unpacked(data: bytes, dtype: np.dtype, size: int) -> np.ndarray:
-    raw = pa.decompress(data, decompressed_size=size * dtype.itemsize, codec="zstd")
-    columns = np.frombuffer(raw, np.uint8).reshape(-1, size)
+def unpacked(data: bytes, dtype: np.dtype) -> np.ndarray:
+    columns = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(dtype.itemsize, -1)
     return np.ascontiguousarray(columns.T).reshape(-1).view(dtype)
 
 
-_TOKEN, _COUNT = np.dtype("<u4"), np.dtype("<i8")
+def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [[] for _ in schema]
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, schema)], schema=schema)
 
 
-# --- blocks of texts ---------------------------------------------------------------
+# --- the word table ----------------------------------------------------------------
 
 _BLOCK = pa.schema(
     [
@@ -97,8 +104,8 @@ _BLOCK = pa.schema(
         ("learns", pa.list_(pa.bool_())),
         ("sizes", pa.list_(pa.int64())),
         ("tokens", pa.binary()),
-        ("words", pa.list_(pa.binary())),
-        ("counts", pa.list_(pa.int64())),
+        ("words", pa.binary()),
+        ("counts", pa.binary()),
     ]
 )
 
@@ -106,16 +113,15 @@ _BLOCK = pa.schema(
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as numbers of the block's own words, with each word and how often the texts to learn from hold it."""
 
-    def closed() -> pa.RecordBatch:
-        tokens, taken = np.concatenate(texts), np.repeat(learns, list(map(len, texts)))
-        counts = np.bincount(tokens[taken], minlength=len(words))
-        row = [ids, learns, list(map(len, texts)), packed(tokens), list(words), counts]
-        return pa.record_batch([pa.array([c], f.type) for c, f in zip(row, _BLOCK)], schema=_BLOCK)
-
     def opened() -> defaultdict[bytes, int]:
         numbers: defaultdict[bytes, int] = defaultdict(lambda: len(numbers))
         return numbers
 
+    def closed() -> pa.RecordBatch:
+        tokens, sizes = np.concatenate(texts), list(map(len, texts))
+        counts = np.bincount(tokens[np.repeat(learns, sizes)], minlength=len(words))
+        return _batch([(ids, learns, sizes, packed(tokens), zstandard.compress(b" ".join(words)), packed(counts))], _BLOCK)
+
     words, ids, learns, texts, size = opened(), [], [], [], 0
     for batch in batches:
         columns = (batch.column(c).to_pylist() for c in ("doc_id", "learns"))
@@ -133,19 +139,67 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield closed()
 
 
+_SEEN = [f"seen_{r}" for r in range(1, DISCOUNTED + 2)]
+_WORD_QUESTION = pa.schema(
+    [("group", pa.int64()), ("block", pa.int64()), ("words", pa.binary()), ("places", pa.binary())]
+)
+_WORD_ANSWER = pa.schema(
+    [("block", pa.int64()), ("known", pa.binary())]
+    + [(c, pa.int64()) for c in ("total", "distinct", *_SEEN)]
+)
+
+
+def _word_questions(block: int, words: list[bytes], counts: np.ndarray, groups: int) -> list[tuple]:
+    """A block's words with their counts, dealt to the groups of the word table."""
+    group = np.fromiter(map(crc32, words), np.int64, len(words)) % groups
+    order = np.argsort(group, kind="stable")
+    rows = []
+    for at in np.split(order, np.flatnonzero(np.diff(group[order])) + 1):
+        table = np.zeros(len(at), _WORD)
+        table["at"], table["count"] = at, counts[at]
+        mine = zstandard.compress(b" ".join([words[i] for i in at.tolist()]))
+        rows.append((int(group[at[0]]), block, mine, packed(table)))
+    return rows
+
+
+def _word_answers(table: pa.Table, groups: int) -> pa.RecordBatch:
+    """For each block that asks, its words' numbers and total counts; and one row of sums over the group."""
+    numbers: defaultdict[bytes, int] = defaultdict(lambda: len(numbers))
+    asked = [unpacked(d, _WORD).copy() for d in table.column("places").to_pylist()]
+    for known, data in zip(asked, table.column("words").to_pylist()):
+        known["number"] = np.fromiter(
+            map(numbers.__getitem__, zstandard.decompress(data).split(b" ")), np.int64, len(known)
+        )
+    totals = np.zeros(len(numbers), np.int64)
+    for known in asked:  # a block names each word once
+        totals[known["number"]] += known["count"]
+    rank = np.empty(len(totals), np.int64)
+    rank[np.argsort(-totals, kind="stable")] = np.arange(len(totals))  # frequent words get small numbers
+    first = table.column("group")[0].as_py()
+    rows = []
+    for known, block in zip(asked, table.column("block").to_pylist()):
+        known["count"] = totals[known["number"]]
+        known["number"] = rank[known["number"]] * groups + first
+        rows.append((block, packed(known), *[None] * (2 + len(_SEEN))))
+    few = [int((totals == r).sum()) for r in range(1, DISCOUNTED + 2)]
+    return _batch([*rows, (None, None, int(totals.sum()), int((totals > 0).sum()), *few)], _WORD_ANSWER)
+
+
+# --- blocks with known words ---------------------------------------------------------
+
+
 class Block:
     """One block with what the word table answered: each word's number in the table and its count."""
 
     def __init__(self, batch: pa.RecordBatch, row: int, groups: int):
         self.sizes = batch.column("sizes")[row].values.to_numpy()
         self.learns = np.repeat(batch.column("learns")[row].values.to_numpy(zero_copy_only=False), self.sizes)
-        self.tokens = unpacked(batch.column("tokens")[row].as_py(), _TOKEN, int(self.sizes.sum())).astype(np.int64)
+        self.tokens = unpacked(batch.column("tokens")[row].as_py(), _TOKEN).astype(np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes
-        known = batch.column("known")[row].values
+        known = np.concatenate([unpacked(k, _WORD) for k in batch.column("known")[row].as_py()])
         width = len(known) + 1  # the last number stands for the start of a text
         self.number, self.count = np.full(width, -1), np.zeros(width, np.int64)
-        at = known.field("at").to_numpy()
-        self.number[at], self.count[at] = known.field("id").to_numpy(), known.field("count").to_numpy()
+        self.number[known["at"]], self.count[known["at"]] = known["number"], known["count"]
         self.count[-1] = self.count[self.tokens[-1]]  # texts start as often as they end
         before = np.concatenate([[0], self.tokens[:-1]])
         before[self.starts] = width - 1
@@ -161,21 +215,18 @@ class Block:
             found = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             return found ^ (found >> np.uint64(32))
 
-        parts = (1 + self.count[self.first] // GROUP_PAIRS).astype(np.uint64)
+        parts = (1 + self.count[self.first] // PAIR_GROUP).astype(np.uint64)
         part = mixed(self.number[self.second]) % parts
         return (mixed(self.number[self.first] + 1) + part) % np.uint64(groups)
 
     def questions(self) -> Iterator[tuple[int, np.ndarray]]:
         """For each group its pairs in order, and how often texts to learn from hold them."""
-        table = np.empty(len(self.order), _PAIR)
-        first, second = self.first[self.order], self.second[self.order]
-        table["first"], table["second"] = self.number[first], self.number[second]
-        table["known"] = self.count[second]
-        table["count"] = np.bincount(self.pair[self.learns], minlength=len(self.order))[self.order]
-        groups = self.group[self.order]
-        edges = np.concatenate([[0], np.flatnonzero(groups[1:] != groups[:-1]) + 1, [len(groups)]])
-        for start, end in zip(edges[:-1], edges[1:]):
-            yield int(groups[start]), table[start:end]
+        counts = np.bincount(self.pair[self.learns], minlength=len(self.order))
+        for at in np.split(self.order, np.flatnonzero(np.diff(self.group[self.order].astype(np.int64))) + 1):
+            table = np.empty(len(at), _PAIR)
+            table["first"], table["second"] = self.number[self.first[at]], self.number[self.second[at]]
+            table["known"], table["count"] = self.count[self.second[at]], counts[at]
+            yield int(self.group[at[0]]), table
 
     def sums(self, values: np.ndarray) -> np.ndarray:
         """For each text, the sum of a value of its words."""
@@ -193,50 +244,35 @@ class Block:
 
 # --- the pair table ----------------------------------------------------------------
 
-_SEEN = [f"seen_{r}" for r in range(1, DISCOUNTED + 2)]
-_ANSWER = pa.schema(
-    [
-        ("block", pa.int64()),
-        ("group", pa.int64()),
-        ("size", pa.int64()),
-        ("counts", pa.binary()),
-        ("open", pa.list_(pa.int64())),
-        ("word", pa.int64()),
-        ("total", pa.int64()),
-        *((c, pa.int64()) for c in _SEEN),
-        ("covered", pa.float64()),
-    ]
-)
-_ANSWER_SCHEMA = (
-    "block long, group long, size long, counts binary, open array<long>, word long, total long, "
-    + ", ".join(f"{c} long" for c in _SEEN)
-    + ", covered double"
+_PAIR_QUESTION = pa.schema([("group", pa.int64()), ("block", pa.int64()), ("pairs", pa.binary())])
+_PAIR_ANSWER = pa.schema(
+    [("block", pa.int64()), ("group", pa.int64()), ("counts", pa.binary()), ("open", pa.list_(pa.int64()))]
+    + [(c, pa.int64()) for c in ("word", "total", *_SEEN)]
+    + [("covered", pa.float64())]
 )
 
 
-def _counted(table: pa.Table, words: WordShares) -> Iterator[pa.RecordBatch]:
+def _pair_answers(table: pa.Table, words: WordShares) -> Iterator[pa.RecordBatch]:
     """Answers to the blocks that ask, and for each first word what its backoff weight is made of.
 
     An answer lists the count of each pair, and the first words of pairs never
     seen. A first word's row says how many of its pairs were seen once, twice
     and so on, and how probable the words behind it are on their own.
     """
-    sizes = table.column("size").to_pylist()
-    pairs = np.concatenate([unpacked(d, _PAIR, n) for d, n in zip(table.column("pairs").to_pylist(), sizes)])
+    asked = [unpacked(d, _PAIR) for d in table.column("pairs").to_pylist()]
+    edges = np.cumsum(list(map(len, asked)))[:-1]
+    pairs = np.concatenate(asked)
     order = np.lexsort((pairs["second"], pairs["first"]))
     first, second = pairs["first"][order], pairs["second"][order]
     fresh = np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
     totals = np.add.reduceat(pairs["count"][order], np.flatnonzero(fresh))
     counts = np.empty(len(pairs), np.int64)
     counts[order] = totals[np.cumsum(fresh) - 1]
-
-    edges = np.cumsum(sizes)[:-1]
     answers = np.split(counts, edges)
-    missing = [np.unique(f[c == 0]) for f, c in zip(np.split(pairs["first"], edges), answers)]
-    blank = [None] * len(sizes)
-    rows = [table.column("block").to_pylist(), table.column("group").to_pylist(), sizes, map(packed, answers), missing]
-    columns = [*map(list, rows), *[blank] * (len(_SEEN) + 3)]
-    yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _ANSWER)], schema=_ANSWER)
+    missing = [np.unique(p["first"][c == 0]) for p, c in zip(asked, answers)]
+    places = (table.column(c).to_pylist() for c in ("block", "group"))
+    blank = [None] * (len(_SEEN) + 3)
+    yield _batch([(*row, *blank) for row in zip(*places, map(packed, answers), missing)], _PAIR_ANSWER)
 
     seen = totals > 0
     first, totals = first[fresh][seen], totals[seen]
@@ -244,13 +280,27 @@ def _counted(table: pa.Table, words: WordShares) -> Iterator[pa.RecordBatch]:
         starts = np.flatnonzero(np.concatenate([[True], first[1:] != first[:-1]]))
         shares = words.of(pairs["known"][order][fresh][seen])
         few = [np.add.reduceat((totals == r).astype(np.int64), starts) for r in range(1, DISCOUNTED + 2)]
-        blank = [None] * len(starts)
-        columns = [*[blank] * 5, first[starts], np.add.reduceat(totals, starts), *few, np.add.reduceat(shares, starts)]
-        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _ANSWER)], schema=_ANSWER)
+        sums = [np.add.reduceat(totals, starts), *few, np.add.reduceat(shares, starts)]
+        columns = [*[[None] * len(starts)] * 4, first[starts], *sums]
+        yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _PAIR_ANSWER)], schema=_PAIR_ANSWER)
+
+
+# --- the model ---------------------------------------------------------------------
+
 
+def _sums(table: DataFrame, columns: list[str]) -> list[int]:
+    return [int(x or 0) for x in table.agg(*(F.sum(c) for c in columns)).first()]
 
-def _count_summary(table: DataFrame, columns: list[Column]) -> list[int]:
-    return [int(x or 0) for x in table.agg(*columns).first()]
+
+def _answered(questions: DataFrame, answer: Callable[[pa.Table], Iterator[pa.RecordBatch]], schema: pa.Schema) -> DataFrame:
+    """What a table says to its questions, each group of which meets in one task."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "group", 1 << 22):
+            yield from answer(table)
+
+    sorted_questions = questions.repartition("group").sortWithinPartitions("group")
+    return stored(sorted_questions.mapInArrow(run, from_arrow_schema(schema)), "katz")
 
 
 def katz_scores(docs: DataFrame, learns: Column) -> DataFrame:
@@ -266,74 +316,71 @@ def katz_scores(docs: DataFrame, learns: Column) -> DataFrame:
     time. Rows without an id are scored; they are learned from if ``learns``
     is true for them. An empty table gives an empty one.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learns, F.lit(False)).alias("learns"))
-    schema = "ids array<long>, learns array<boolean>, sizes array<long>, tokens binary, words array<binary>, counts array<long>"
-    blocks = numbered(rows.mapInArrow(_blocks, schema), "katz_blocks").withColumnRenamed(ROW, "block")
-    held = blocks.select("block", F.posexplode(F.arrays_zip("words", "counts")).alias("at", "w"))
-    held = held.select("block", "at", F.col("w.words").alias("word"), F.col("w.counts").alias("n"))
-    table = numbered(held.groupBy("word").agg(F.sum("n").alias("count")), "katz_words").withColumnRenamed(ROW, "id")
-    total, distinct, *seen = _count_summary(
-        table, [F.sum("count"), F.count_if(F.col("count") > 0), *(F.count_if(F.col("count") == r) for r in range(1, DISCOUNTED + 2))]
+    rows = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), "text", F.coalesce(learns, F.lit(False)).alias("learns")
     )
-    words = WordShares(total, distinct, seen)
-    size = _count_summary(blocks, [F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, n: a + n))])[0]
-    groups = 1 + size // GROUP_PAIRS
+    blocks = numbered(rows.mapInArrow(_blocks, from_arrow_schema(_BLOCK)), "katz").withColumnRenamed(ROW, "block")
+    size = _sums(blocks.select(F.explode("sizes").alias("n")), ["n"])[0]
+    word_groups, pair_groups = 1 + size // WORD_GROUP, 1 + size // PAIR_GROUP
 
-    known = held.join(table, "word").groupBy("block").agg(F.collect_list(F.struct("at", "id", "count")).alias("known"))
-    # Both the questions and the scores below read the blocks with the answers about their words.
-    coded = stored(blocks.drop("words", "counts").join(known, "block"), "katz_coded")
+    def ask_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, words, counts in zip(*(batch.column(c).to_pylist() for c in ("block", "words", "counts"))):
+                held = zstandard.decompress(words).split(b" ")
+                yield _batch(_word_questions(block, held, unpacked(counts, _COUNT), word_groups), _WORD_QUESTION)
+
+    questions = blocks.select("block", "words", "counts").mapInArrow(ask_words, from_arrow_schema(_WORD_QUESTION))
+    word_table = _answered(questions, lambda table: [_word_answers(table, word_groups)], _WORD_ANSWER)
+    total, distinct, *seen = _sums(word_table, ["total", "distinct", *_SEEN])
+    words = WordShares(total, distinct, seen)
+    known = word_table.where("block is not null").groupBy("block").agg(F.collect_list("known").alias("known"))
+    coded = blocks.drop("words", "counts").join(known, "block")
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, block in enumerate(batch.column("block").to_pylist()):
-                found = [(g, block, len(p), packed(p)) for g, p in Block(batch, row, groups).questions()]
-                kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-                yield pa.record_batch(
-                    [pa.array(c, k) for c, k in zip(zip(*found), kinds)], names=["group", "block", "size", "pairs"]
-                )
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in whole_groups(batches, "group", 1 << 22):
-            yield from _counted(group, words)
-
-    asked = coded.mapInArrow(ask, "group long, block long, size long, pairs binary")
-    counted = stored(
-        asked.repartition("group").sortWithinPartitions("group").mapInArrow(count, _ANSWER_SCHEMA), "katz_pairs"
-    )
-    factors = discounts(_count_summary(counted, [F.sum(c) for c in _SEEN]))
-    sums = ["total", *_SEEN, "covered"]
+                found = [(g, block, packed(p)) for g, p in Block(batch, row, pair_groups).questions()]
+                yield _batch(found, _PAIR_QUESTION)
+
+    questions = coded.mapInArrow(ask_pairs, from_arrow_schema(_PAIR_QUESTION))
+    pair_table = _answered(questions, lambda table: _pair_answers(table, words), _PAIR_ANSWER)
+    factors = discounts(_sums(pair_table, _SEEN))
 
     # What a word's discounts leave, shared among the words never seen behind it.
     left = sum((F.col(c) * float((1 - factors[r]) * r) for r, c in enumerate(_SEEN[:DISCOUNTED], 1)), F.lit(UNSEEN))
     free = F.greatest(1 - F.col("covered"), F.lit(float(words.unknown)))
-    followed = counted.where("word is not null").groupBy("word").agg(*(F.sum(c).alias(c) for c in sums))
+    followed = pair_table.where("word is not null").groupBy("word")
+    followed = followed.agg(*(F.sum(c).alias(c) for c in ("total", *_SEEN, "covered")))
     weights = followed.select("word", (left / (F.col("total") + UNSEEN) / free).alias("weight"))
-    answered = counted.where("block is not null")
+    answered = pair_table.where("block is not null")
     needed = answered.select("block", F.explode("open").alias("word")).distinct().join(weights, "word")
     needed = needed.groupBy("block").agg(F.collect_list(F.struct("word", "weight")).alias("weights"))
-    answers = answered.groupBy("block").agg(F.collect_list(F.struct("group", "size", "counts")).alias("answers"))
+    answers = answered.groupBy("block").agg(F.collect_list(F.struct("group", "counts")).alias("answers"))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                block = Block(batch, row, groups)
+                block = Block(batch, row, pair_groups)
                 parts = sorted(batch.column("answers")[row].as_py(), key=lambda a: a["group"])
-                seen = np.concatenate([unpacked(a["counts"], _COUNT, a["size"]) for a in parts])
+                counts = np.concatenate([unpacked(a["counts"], _COUNT) for a in parts])
                 back = {w["word"]: w["weight"] for w in batch.column("weights")[row].as_py() or ()}
                 single = block.count[block.tokens]
                 columns = [
                     batch.column("ids")[row].values,
                     batch.column("learns")[row].values,
-                    pa.array(block.sizes),
-                    pa.array(block.sums((single > 0).astype(np.int64))),
-                    pa.array(np.full(len(block.sizes), total)),
-                    pa.array(block.sums(words.smoothed(single))),
-                    pa.array(block.scores(seen, back, words, factors)),
+                    block.sizes,
+                    block.sums((single > 0).astype(np.int64)),
+                    np.full(len(block.sizes), total),
+                    block.sums(words.smoothed(single)),
+                    block.scores(counts, back, words, factors),
                 ]
-                yield pa.record_batch(columns, names=names)
+                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _SCORE)], schema=_SCORE)
 
-    names = ["doc_id", "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-    return coded.join(answers, "block").join(needed, "block", "left").mapInArrow(
-        score,
-        "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
-    )
+    return coded.join(answers, "block").join(needed, "block", "left").mapInArrow(score, from_arrow_schema(_SCORE))
+
+
+_SCORE = pa.schema(
+    [("doc_id", pa.int64()), ("learned", pa.bool_())]
+    + [(c, pa.int64()) for c in ("n_tokens", "n_known", "train_tokens")]
+    + [(c, pa.float64()) for c in ("base_score", "score")]
+)

@@ -54,10 +54,11 @@ def plain_model(texts: dict[int, str | None]):
     return tokens, single, known, probability
 
 
-@pytest.mark.parametrize("block, group", [(2_000_000, 1_000_000), (700, 90)])
-def test_scores_equal_a_plain_model(spark, monkeypatch, block, group):
+@pytest.mark.parametrize("block, words, pairs", [(2_000_000, 20_000_000, 1_000_000), (700, 2_000, 90)])
+def test_scores_equal_a_plain_model(spark, monkeypatch, block, words, pairs):
     monkeypatch.setattr(katz, "BLOCK_WORDS", block)
-    monkeypatch.setattr(katz, "GROUP_PAIRS", group)
+    monkeypatch.setattr(katz, "WORD_GROUP", words)
+    monkeypatch.setattr(katz, "PAIR_GROUP", pairs)
     texts = made_up_texts()
     tokens, single, known, probability = plain_model(texts)
     for a in ("start", b"w1", b"w7", b"unheard"):  # all that may follow adds up to one
