@@ -36,7 +36,7 @@ DISCOUNTED = 5
 #: A further word that every distribution counts as unseen, so that something is left for words to come.
 UNSEEN = 0.1
 #: Words read before a block closes.
-BLOCK_WORDS = 2_000_000
+BLOCK_WORDS = 1_000_000
 #: Words of text for each group of the word table, which gets the distinct words of every block, and of the pair table.
 WORD_GROUP = 20_000_000
 PAIR_GROUP = 1_000_000
@@ -274,6 +274,7 @@ def _pair_answers(table: pa.Table, words: WordShares) -> Iterator[pa.RecordBatch
     blank = [None] * (len(_SEEN) + 3)
     yield _batch([(*row, *blank) for row in zip(*places, map(packed, answers), missing)], _PAIR_ANSWER)
 
+    del asked, answers, missing, counts
     seen = totals > 0
     first, totals = first[fresh][seen], totals[seen]
     if len(first):
@@ -296,7 +297,7 @@ def _answered(questions: DataFrame, answer: Callable[[pa.Table], Iterator[pa.Rec
     """What a table says to its questions, each group of which meets in one task."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "group", 1 << 22):
+        for table in whole_groups(batches, "group", 1 << 16):  # compressed; unpacked, a group takes some 100 MB
             yield from answer(table)
 
     sorted_questions = questions.repartition("group").sortWithinPartitions("group")
