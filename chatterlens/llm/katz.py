@@ -215,7 +215,7 @@ class Block:
             found = numbers.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
             return found ^ (found >> np.uint64(32))
 
-        parts = (1 + self.count[self.first] // PAIR_GROUP).astype(np.uint64)
+        parts = (1 + 8 * self.count[self.first] // PAIR_GROUP).astype(np.uint64)  # none fills a group alone
         part = mixed(self.number[self.second]) % parts
         return (mixed(self.number[self.first] + 1) + part) % np.uint64(groups)
 
@@ -262,6 +262,7 @@ def _pair_answers(table: pa.Table, words: WordShares) -> Iterator[pa.RecordBatch
     asked = [unpacked(d, _PAIR) for d in table.column("pairs").to_pylist()]
     edges = np.cumsum(list(map(len, asked)))[:-1]
     pairs = np.concatenate(asked)
+    del asked
     order = np.lexsort((pairs["second"], pairs["first"]))
     first, second = pairs["first"][order], pairs["second"][order]
     fresh = np.concatenate([[True], (first[1:] != first[:-1]) | (second[1:] != second[:-1])])
@@ -269,12 +270,12 @@ def _pair_answers(table: pa.Table, words: WordShares) -> Iterator[pa.RecordBatch
     counts = np.empty(len(pairs), np.int64)
     counts[order] = totals[np.cumsum(fresh) - 1]
     answers = np.split(counts, edges)
-    missing = [np.unique(p["first"][c == 0]) for p, c in zip(asked, answers)]
+    missing = [np.unique(f[c == 0]) for f, c in zip(np.split(pairs["first"], edges), answers)]
     places = (table.column(c).to_pylist() for c in ("block", "group"))
     blank = [None] * (len(_SEEN) + 3)
     yield _batch([(*row, *blank) for row in zip(*places, map(packed, answers), missing)], _PAIR_ANSWER)
 
-    del asked, answers, missing, counts
+    del answers, missing, counts
     seen = totals > 0
     first, totals = first[fresh][seen], totals[seen]
     if len(first):
