@@ -2,10 +2,10 @@
 
 Each micro-batch writes one partition ``<column>=<batch id>`` with dynamic
 partition overwrite: Spark stages the files and moves the partition in place
-when the write commits, so a replayed batch replaces its own earlier attempt
-and a reader never sees a half-written batch. A marker then records the batch
-id, for empty batches too. Readers select partitions by a range of batch ids,
-which Spark prunes at planning time.
+when the write commits. A marker then records the batch id, for empty batches
+too. A replayed batch that has its marker changes nothing; one without it
+replaces what an interrupted attempt left, which no reader has seen. Readers
+select partitions by a range of batch ids, which Spark prunes at planning time.
 """
 
 from __future__ import annotations
@@ -35,7 +35,12 @@ class BatchPartitionedTable:
         self.schema = schema
         self.column = column
 
-    def write(self, df: DataFrame, batch_id: int, sort_by: list[str] | None = None) -> None:
+    def write(
+        self, df: DataFrame, batch_id: int, sort_by: list[str] | None = None, replace: bool = False
+    ) -> None:
+        """Commit a batch; one that is committed already stays as it is, unless ``replace`` is set."""
+        if not replace and batch_id in self.batch_ids():
+            return
         out = df.select(*self.schema.fieldNames()).withColumn(self.column, F.lit(int(batch_id)))
         if sort_by:
             # Clustering each batch by a column keeps row-group statistics tight.

@@ -32,7 +32,7 @@ def write_table(
 def write_version(df: DataFrame, root: str, version: int) -> None:
     """Write one version of a table; writing the same version again replaces it."""
     table = BatchPartitionedTable(df.sparkSession, root, df.schema, column="version")
-    table.write(df, version)
+    table.write(df, version, replace=True)
 
 
 def read_newest_version(spark: SparkSession, root: str, schema, before: int | None = None) -> DataFrame | None:

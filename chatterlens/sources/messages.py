@@ -148,7 +148,5 @@ def undecodable_messages(messages: DataFrame) -> DataFrame:
         "partition",
         "offset",
         "timestamp",
-        F.when(F.col("value").isNull(), None)
-        .otherwise(F.decode(F.col("value"), "UTF-8"))
-        .alias("payload"),
+        F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
     )

@@ -12,17 +12,20 @@ own copies, then compares them with the current winners of the same keys
 changes as one idempotent batch partition.
 
 ``Summary`` keeps grouped sums over the winners (word totals, headline
-figures, series). A batch adds the contributions of new winners and
-subtracts those of the rows they replace, then writes a complete snapshot.
-Scores are summed as integers of 1e-4 units, so totals are exact and equal
-for every split into micro-batches. Replaying a batch id rewrites the same
-partitions from the same earlier state, so it changes nothing.
+figures, series). A batch writes only what it changes: the contributions of new
+winners less those of the rows they replace, summed by group. Readers add up
+the changes, so what a batch writes depends on the batch and not on all that
+was counted before. Now and then the totals so far are written as a base, and
+readers start from there. Scores are summed as integers of 1e-4 units, so totals are exact and equal
+for every split into micro-batches. A replayed batch finds its changes committed and leaves them alone.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -134,7 +137,7 @@ class KeyedChangeLog:
 
 @dataclass
 class Summary:
-    """Grouped sums over winning rows, kept as complete per-batch snapshots.
+    """Grouped sums over winning rows, kept as the changes of each batch.
 
     ``contributions`` maps flattened winner rows to ``groups`` plus numeric
     ``measures``; a group whose ``count_measure`` falls to zero is dropped.
@@ -146,12 +149,14 @@ class Summary:
     contributions: Callable[[DataFrame], DataFrame]
     count_measure: str
     schema: T.StructType
-    snapshots: BatchPartitionedTable | None = field(default=None, repr=False)
+    compact_every: int = 100
+    changes: BatchPartitionedTable | None = field(default=None, repr=False)
+    bases: BatchPartitionedTable | None = field(default=None, repr=False)
 
-    def bind(self, spark: SparkSession, root: str) -> Summary:
-        self.snapshots = BatchPartitionedTable(
-            spark, f"{root}/{self.name}", self.schema, column="snapshot_id"
-        )
+    def bind(self, spark: SparkSession, root: str, compact_every: int = 100) -> Summary:
+        self.compact_every = compact_every
+        self.changes = BatchPartitionedTable(spark, f"{root}/{self.name}/changes", self.schema)
+        self.bases = BatchPartitionedTable(spark, f"{root}/{self.name}/base", self.schema, column="base_id")
         return self
 
     def apply(self, changes: DataFrame, key: list[str], batch_id: int) -> None:
@@ -167,16 +172,20 @@ class Summary:
         minus = self.contributions(rows("old")).select(
             *self.groups, *[(-F.col(m)).alias(m) for m in self.measures]
         )
-        previous = self.snapshots.latest(before=batch_id)
-        totals = (
-            previous.unionByName(plus)
-            .unionByName(minus)
-            .groupBy(*self.groups)
-            .agg(*[F.sum(m).cast("long").alias(m) for m in self.measures])
-            .where(F.col(self.count_measure) != 0)
-        )
-        self.snapshots.write(totals, batch_id)
+        self.changes.write(self._summed(plus.unionByName(minus)), batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            self.bases.write(self.read(before=batch_id + 1), batch_id)
 
-    def read(self) -> DataFrame:
-        """The newest committed snapshot."""
-        return self.snapshots.latest()
+    def _summed(self, rows: DataFrame) -> DataFrame:
+        changed = reduce(or_, [F.col(m) != 0 for m in self.measures])
+        sums = rows.groupBy(*self.groups).agg(*[F.sum(m).cast("long").alias(m) for m in self.measures])
+        return sums.where(changed)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The totals over all committed batches (those below ``before`` when given)."""
+        base_ids = [i for i in self.bases.batch_ids() if before is None or i < before]
+        rows = self.changes.read(before=before)
+        if base_ids:
+            rows = rows.where(F.col("batch_id") > base_ids[-1])
+        rows = rows.drop("batch_id").unionByName(self.bases.latest(before=before))
+        return self._summed(rows).where(F.col(self.count_measure) != 0)

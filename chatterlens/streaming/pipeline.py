@@ -11,8 +11,9 @@ micro-batch ended.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -141,10 +142,16 @@ def _mean(units: str = "score_units", scored: str = "scored"):
 
 
 def print_batch(rows: DataFrame, batch_id: int) -> None:
-    """Print every row of a micro-batch as JSON; the driver holds one partition at a time."""
-    print(f"Batch: {batch_id}")
-    for row in rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"})).toLocalIterator():
-        print(row[0])
+    """Print every row of a micro-batch as JSON from the task that holds it, and here how many there were."""
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            print(*batch.column("line").to_pylist(), sep="\n", flush=True)
+            yield pa.record_batch([pa.array([batch.num_rows])], names=["printed"])
+
+    lines = rows.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("line"))
+    printed = lines.mapInArrow(show, "printed long").agg(F.sum("printed")).first()[0]
+    print(f"Batch {batch_id}: {printed or 0} comments")
 
 
 class CommentPipeline:
@@ -174,11 +181,11 @@ class CommentPipeline:
                                    compact_every=compact_every)
         self.first = KeyedChangeLog(spark, f"{root}/first", ROW_SCHEMA, KEY, VERSION, keep="first",
                                     compact_every=compact_every)
-        self.words = word_summary(stop_words).bind(spark, f"{root}/first")
-        self.metrics = metrics_summary().bind(spark, f"{root}/last")
-        self.authors = authors_summary().bind(spark, f"{root}/last")
-        self.seconds = seconds_summary().bind(spark, f"{root}/last")
-        self.minutes = minutes_summary().bind(spark, f"{root}/last")
+        self.words = word_summary(stop_words).bind(spark, f"{root}/first", compact_every)
+        self.metrics = metrics_summary().bind(spark, f"{root}/last", compact_every)
+        self.authors = authors_summary().bind(spark, f"{root}/last", compact_every)
+        self.seconds = seconds_summary().bind(spark, f"{root}/last", compact_every)
+        self.minutes = minutes_summary().bind(spark, f"{root}/last", compact_every)
 
     # --- per micro-batch ---------------------------------------------------
 

@@ -30,6 +30,14 @@ def test_text_after_the_object_is_not_a_comment(spark, rest):
     assert [r.offset for r in msg.undecodable_messages(df).collect()] == [0]
 
 
+def test_payloads_that_are_no_text_are_quarantined(spark):
+    rows = [(None, v, "comments", 0, i, NOON, 0, None)
+            for i, v in enumerate([b"\xff\xfe{", b'{"id":"a\xe9', b"\xf0\x9f\x98", None, b""])]
+    df = spark.createDataFrame(rows, ENVELOPE)
+    found = [r.payload for r in msg.undecodable_messages(df).orderBy("offset").collect()]
+    assert found == ["\ufffd\ufffd{", '{"id":"a\ufffd', "\ufffd", None, ""]
+
+
 def test_creation_times_out_of_range(spark, tmp_path):
     times = [1749222000, 1749222000000, 1749222000000000, 2**63 - 1, -(2**63)]
     found = spark.createDataFrame([(t,) for t in times], "t long").select(event_time("t").isNotNull().alias("ok"))
