@@ -4,7 +4,7 @@ Every figure groups by community (null forming its own group) and is a
 single hash aggregation with map-side partial aggregation, so a hot
 community is pre-aggregated on every executor before the shuffle. Time is
 always derived from ``created``, never from a stored display timestamp.
-Ordering figures number rows with a range-partitioned sort, so a hot
+Ordering figures number the rows of each slice of time on their own, so a hot
 community is split over many tasks, and anchored filters join a small
 per-community maximum.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import assert_same_rows, spark_rows
 
 from chatterlens.operators import dedup, serving, words
-from chatterlens.operators.ranking import number_by_time
+from chatterlens.operators.ranking import number_by_time, with_time_slice
 
 
 def test_newest_first_matches_row_number(spark):
@@ -23,6 +23,20 @@ def test_newest_first_matches_row_number(spark):
     assert_same_rows(spark_rows(number_by_time(df, "community", ties=("id",)), cols), spark_rows(expected, cols))
 
 
+def test_one_busy_hour_is_numbered_in_many_slices(spark):
+    df = spark.range(20_000).select(
+        F.when(F.col("id") % 500 > 0, F.lit("hot")).alias("community"),
+        F.when(F.col("id") % 999 > 0, F.timestamp_seconds(F.lit(7200) + F.pmod(F.xxhash64("id"), F.lit(3600)))).alias("timestamp"),
+        "id",
+    )
+    largest = with_time_slice(df, "timestamp", "slice", 100).groupBy("slice").count().agg(F.max("count")).first()[0]
+    assert largest < 600  # of 20,000 rows in one hour
+    w = Window.partitionBy("community").orderBy(F.col("timestamp").desc_nulls_last(), "id")
+    expected = df.withColumn("pos", F.row_number().over(w).cast("long"))
+    assert number_by_time(df, "community", ties=("id",)).exceptAll(expected).count() == 0
+    assert number_by_time(df.limit(0), "community", ties=("id",)).count() == 0
+
+
 def test_merge_of_merges_equals_merge(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["a", "b", None]), rng.choice(["x", "y", "z"]), rng.randint(1, 5),
