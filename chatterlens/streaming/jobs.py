@@ -28,6 +28,7 @@ from chatterlens.streaming.pipeline import CommentPipeline, print_batch
 
 MESSAGE_TABLE = "comment_messages"
 DRAIN = {"availableNow": True}
+EVERY_SECOND = {"processingTime": "1 second"}
 STOPPED = "stopped inside a micro-batch"
 
 
@@ -89,6 +90,53 @@ def run_pipeline(
     return pipeline
 
 
+class LiveComments:
+    """A comment stream that keeps running while its outputs are read.
+
+    Every trigger commits what its messages change, and each read below takes
+    what is committed at that moment. The state lies in ``run_dir``; a later
+    start with the same folder goes on where this one ended.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        run_dir: str,
+        outputs: tuple[str, ...] = ("comments", "words", "metrics"),
+        trigger: dict | None = None,
+        messages: DataFrame | None = None,
+    ):
+        ctx = JobContext(spark, data_dir)
+        self.topics = ctx.topics
+        self.pipeline = CommentPipeline(spark, f"{run_dir}/state", ctx.sentiment, ctx.stop_words, ctx.topics, outputs)
+        stream = messages if messages is not None else message_stream(spark, data_dir)
+        self.query = self.pipeline.start(stream, f"{run_dir}/checkpoint", trigger or EVERY_SECOND)
+
+    def figures(self) -> DataFrame:
+        """Headline figures of each community that has comments so far; needs the output ``metrics``."""
+        return self._running().headline()
+
+    def panels(self) -> DataFrame:
+        """All dashboard panels of the watched topics; needs the outputs ``comments`` and ``words``."""
+        pipeline = self._running()
+        comments = stored(pipeline.comments(), "live_dashboard")  # most panels read it
+        return all_panels(panel_tables(comments, pipeline.word_table(), self.topics))
+
+    def _running(self) -> CommentPipeline:
+        if error := self.query.exception():
+            raise error
+        return self.pipeline
+
+    def drain(self) -> LiveComments:
+        """Wait until a stream with an ``availableNow`` trigger has ended; an error in any output is raised here."""
+        self.query.awaitTermination()
+        return self
+
+    def stop(self) -> None:
+        self.query.stop()
+
+
 # --- stateless ----------------------------------------------------------------
 
 
@@ -180,9 +228,13 @@ def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     ).first_copies()
 
 
-def stream_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Headline figures per community, maintained from the keyed comments."""
-    return run_pipeline(spark, data_dir, ("metrics",), "stream_metrics").headline()
+def stream_metrics(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Headline figures per community, maintained from the keyed comments, once the stream is drained.
+
+    ``LiveComments`` keeps them current, each second unless told otherwise.
+    """
+    run_dir = run_dir or new_run_dir(spark, "stream_metrics")
+    return LiveComments(spark, data_dir, run_dir, ("metrics",), DRAIN).drain().figures()
 
 
 def stream_tags_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,16 +267,15 @@ def stream_multi_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_dashboard(spark: SparkSession, data_dir: str, run_dir: str | None = None) -> DataFrame:
-    """Run the whole service: one read of the stream keeps both tables, and the panels show them.
+    """Run the whole service until the stream is drained, and return the panels as they then stand.
 
-    Every micro-batch commits the comments and the word table together, and
-    panels are computed from what is committed, so they are current whenever
-    they are read. An error in any output ends the query and is raised here.
-    With the same ``run_dir`` the next start continues from the checkpoint.
+    One read of the stream keeps both tables. An error in any output ends the
+    query and is raised here. With the same ``run_dir`` the next start
+    continues from the checkpoint. To read the panels while the stream runs
+    on, start ``LiveComments``.
     """
-    pipeline = run_pipeline(spark, data_dir, ("comments", "words"), "live_dashboard", run_dir=run_dir)
-    comments = stored(pipeline.comments(), "live_dashboard")  # most panels read it
-    return all_panels(panel_tables(comments, pipeline.word_table(), JobContext(spark, data_dir).topics))
+    run_dir = run_dir or new_run_dir(spark, "live_dashboard")
+    return LiveComments(spark, data_dir, run_dir, ("comments", "words"), DRAIN).drain().panels()
 
 
 def resume_comment_streams(
