@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def _fs_listing(spark: SparkSession, root: str) -> list[str]:
+def listing(spark: SparkSession, root: str) -> list[str]:
     """Names of the entries directly under ``root`` (empty if it does not exist)."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -58,7 +58,7 @@ class BatchPartitionedTable:
 
     def batch_ids(self) -> list[int]:
         """Committed batches, empty ones included."""
-        return sorted(int(name) for name in _fs_listing(self.spark, f"{self.root}/_commits") if name.isdigit())
+        return sorted(int(name) for name in listing(self.spark, f"{self.root}/_commits") if name.isdigit())
 
     def read(self, before: int | None = None, only: int | None = None) -> DataFrame:
         """Rows of committed batches (all, those below ``before``, or just ``only``)."""
