@@ -176,6 +176,7 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
 
     Rows are told apart by their place, so repeated ids and missing ones make no difference.
     """
-    rows = numbered(docs, "distinct_documents")
-    dropped = exact_duplicates(rows, name=ROW).where("not kept").select(ROW)
-    return rows.join(dropped, ROW, "left_anti").select(docs.columns)
+    rows = numbered(docs.select(F.struct("*").alias("doc")), "distinct_documents")  # apart from any column's name
+    texts = rows.select(ROW, "doc.doc_id", "doc.text")
+    dropped = exact_duplicates(texts, name=ROW).where("not kept").select(ROW)
+    return rows.join(dropped, ROW, "left_anti").select("doc.*")

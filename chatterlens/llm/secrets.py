@@ -182,7 +182,10 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
 
     Overlapping secrets become one mask. Texts without secrets, null ones too, stay as they are.
     """
-    found = with_secret_spans(docs, "_spans")
+    spans = "_spans"
+    while spans in docs.columns:
+        spans += "_"
+    found = with_secret_spans(docs, spans)
 
     def cut(state: Column, span: Column) -> Column:
         gap = F.substring("text", state["at"] + 1, span["start"] - state["at"])
@@ -193,13 +196,13 @@ def mask_secrets(docs: DataFrame) -> DataFrame:
         )
 
     masked = F.aggregate(
-        "_spans",
+        spans,
         F.struct(F.lit(0).alias("at"), F.lit("").alias("text")),
         cut,
         lambda state: F.concat(state["text"], F.substring("text", state["at"] + 1, F.length("text"))),
     )
-    found = found.withColumn("text", F.when(F.size("_spans") > 0, masked).otherwise(F.col("text")))
+    found = found.withColumn("text", F.when(F.size(spans) > 0, masked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
-        found = found.withColumn("n_chars", F.when(F.size("_spans") > 0, length).otherwise(F.col("n_chars")))
+        found = found.withColumn("n_chars", F.when(F.size(spans) > 0, length).otherwise(F.col("n_chars")))
     return found.select(docs.columns)

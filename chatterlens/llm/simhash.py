@@ -211,9 +211,9 @@ def one_per_group(docs: DataFrame, words: int = WORDS, max_bits: int = MAX_BITS)
 
     Rows without an id rank behind all others. Of rows with equal ids one stays in each group.
     """
-    rows = numbered(docs, "one_per_group")
-    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "text"), words, max_bits)
-    groups = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc_id"), ROW)
+    rows = numbered(docs.select(F.struct("*").alias("doc")), "one_per_group")  # apart from any column's name
+    groups = near_duplicates(rows.select(F.col(ROW).alias("doc_id"), "doc.text"), words, max_bits)
+    groups = groups.select(F.col("doc_id").alias(ROW), "component_id").join(rows.select(ROW, "doc.doc_id"), ROW)
     rank = F.struct(F.col("doc_id").isNull(), "doc_id", ROW)
     stays = groups.groupBy("component_id").agg(F.min(rank)[ROW].alias(ROW)).select(ROW)
-    return rows.join(stays, ROW, "left_semi").select(docs.columns)
+    return rows.join(stays, ROW, "left_semi").select("doc.*")

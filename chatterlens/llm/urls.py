@@ -23,8 +23,6 @@ MIN_CONFIDENCE = 0.8
 MIN_SUPPORT = 0.001
 #: A combination must occur this often, however few labels there are.
 MIN_ROWS = 20
-#: Tokens in a rule, at most.
-MAX_TOKENS = 3
 BLOCKED = "label=block"
 
 
@@ -70,23 +68,15 @@ def mine_rules(labelled: DataFrame) -> DataFrame:
     if support > 1:
         return empty
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=MIN_CONFIDENCE).fit(baskets)
-    rules = model.associationRules.where(
-        (F.col("consequent")[0] == BLOCKED) & (F.size("antecedent") <= MAX_TOKENS)
-    ).select(F.array_sort("antecedent").alias("tokens"))
-    # Each rule's shorter combinations, by which a longer rule is found to be covered.
-    shorter = F.filter(
-        F.concat(
-            F.transform("tokens", lambda t: F.array(t)),
-            F.flatten(F.transform("tokens", lambda a: F.transform("tokens", lambda b: F.array_sort(F.array(a, b))))),
-        ),
-        lambda s: (F.size(F.array_distinct(s)) == F.size(s)) & (F.size(s) < F.size("tokens")),
-    )
-    covered = rules.select("tokens", F.explode(shorter).alias("part")).join(
-        rules.select(F.col("tokens").alias("part")), "part", "left_semi"
-    )
-    return rules.join(covered.select("tokens"), "tokens", "left_anti").select(
-        F.xxhash64("tokens").alias("rule"), "tokens"
+    found = model.associationRules.where(F.col("consequent")[0] == BLOCKED)
+    rules = found.select(F.xxhash64(F.array_sort("antecedent")).alias("rule"), F.col("antecedent").alias("tokens"))
+    # A rule is covered if all tokens of a shorter one are among its own.
+    held = rules.select("rule", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
+    shorter = held.select(F.col("rule").alias("other"), F.col("size").alias("needed"), "token")
+    covered = (
+        held.join(shorter, "token").where("needed < size").groupBy("rule", "other", "needed").count().where("count = needed")
     )
+    return rules.join(covered, "rule", "left_anti")
 
 
 def urls_matched(urls: DataFrame, rules: DataFrame) -> DataFrame:

@@ -204,9 +204,16 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
             blocks = [None if x is None else payload_of(x) for x in b.column("block").to_pylist()]
             yield b.set_column(b.schema.get_field_index("block"), "block", pa.array(blocks, pa.binary()))
 
-    # Archives are gzipped, so each is read from its start by one task, line by line.
-    lines = spark.read.option("lineSep", "\n").text(folder)
-    found = lines.select(F.col("_metadata.file_path"), F.col("value").cast("binary")).mapInArrow(records, raw_schema)
+    def lines(names: str) -> DataFrame:
+        found = spark.read.option("lineSep", "\n").option("pathGlobFilter", names).text(folder)
+        start, n = F.col("_metadata.file_block_start").alias("start"), F.monotonically_increasing_id().alias("n")
+        return found.select(F.col("_metadata.file_path").alias("file"), start, n, F.col("value").cast("binary"))
+
+    # A gzipped archive is read from its start by one task, line by line. Spark cuts others into
+    # splits, and records across a cut need their lines in order again.
+    plain = lines("*[!z]").repartition("file").sortWithinPartitions("file", "start", "n")
+    both = lines("*.gz").unionAll(plain).select("file", "value")
+    found = both.mapInArrow(records, raw_schema)
     whole = found.where("number is null and record_type in ('response', 'revisit')")
     segment = F.struct("number", "record_type", "digest", "total", "block")
     joined = (
