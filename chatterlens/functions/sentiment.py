@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_INLINE_ENTRIES = 1_000_000  # some 50 MB in the plan
+
 # Constants of the published method.
 CAPS_INCREMENT = 0.733  # an upper-case word in mixed-case text
 DEGREE_INCREMENT = 0.293  # a booster (away from zero) or dampener (towards zero)
@@ -75,9 +77,13 @@ def inline_lookup(df: DataFrame, key: str, value: str, value_type: str) -> Inlin
     """Build an ``InlineLookup`` from a small key/value table.
 
     The table belongs to a language, not to the data: it does not grow with the
-    comments, so it can stand in the plan as a constant.
+    comments, so it can stand in the plan as a constant. One that is too large
+    for that is refused. Of entries with the same key the largest value counts.
     """
+    df = df.groupBy(key).agg(F.max(value).alias(value))
     n = df.count()
+    if n > MAX_INLINE_ENTRIES:
+        raise ValueError(f"{n} entries are too many to embed in a plan; at most {MAX_INLINE_ENTRIES} are")
     n_buckets = max(1, n // ENTRIES_PER_BUCKET)
     rows = (
         df.where(F.col(key).isNotNull())

@@ -98,3 +98,15 @@ def test_large_lexicon_scores_alike(spark, data_dir):
     bodies = ctx.tables.stored_comments.select("id", "body").limit(200)
     small = {r["id"]: r["sentiment_score"] for r in add_sentiment_score(bodies, ctx.sentiment).collect()}
     assert small == {r["id"]: r["sentiment_score"] for r in add_sentiment_score(bodies, large).collect()}
+
+
+def test_repeated_tokens_and_lexicons_too_large_for_a_plan(spark, monkeypatch):
+    # Invented valences; the larger of the two for "good" counts.
+    lexicon = spark.createDataFrame([("good", 1.0), ("good", 2.0)], "token string, valence double")
+    modifiers = spark.createDataFrame([("not", "negator"), ("not", "negator")], "word string, kind string")
+    model = SentimentModel.from_tables(lexicon, modifiers)
+    df = spark.createDataFrame([("good",)], "body string")
+    assert add_sentiment_score(df, model).first()["sentiment_score"] == pytest.approx(0.4588, abs=1e-4)
+    monkeypatch.setattr("chatterlens.functions.sentiment.MAX_INLINE_ENTRIES", 0)
+    with pytest.raises(ValueError, match="too many"):
+        SentimentModel.from_tables(lexicon, modifiers)
