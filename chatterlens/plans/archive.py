@@ -1,4 +1,4 @@
-"""Publishing the stored comments as a catalog table."""
+"""Publishing stored and streamed comments as catalog tables."""
 
 from __future__ import annotations
 
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from chatterlens.plans.context import JobContext
 from chatterlens.sinks.archive import add_to_archive, archived_comments, create_archive
 from chatterlens.storage import new_folder
+from chatterlens.streaming.jobs import DRAIN, LiveComments
 
 ARCHIVE_COMMENTS_SQL = """
 SELECT community, CAST(make_timestamp(created::BIGINT * 1000000) AS DATE) AS day, count(*) AS comments,
@@ -36,3 +37,15 @@ def archive_comments(
         .groupBy("community", "day")
         .agg(F.count(F.lit(1)).alias("comments"), F.min(created).alias("first_created"), F.max(created).alias("last_created"))
     )
+
+
+def ingest_into_table(spark: SparkSession, data_dir: str, table: str, run_dir: str) -> DataFrame:
+    """Drain the message stream into the catalog table ``table``, which is created if it is absent, and return it.
+
+    The stream's state lies in ``run_dir``. A later call with the same folder
+    reads only new messages; comments edited since replace their former version.
+    """
+    comments = LiveComments(spark, data_dir, run_dir, ("comments",), DRAIN).drain().pipeline.comments()
+    create_archive(spark, table, comments, f"{run_dir}/table")
+    add_to_archive(comments, table)
+    return archived_comments(spark, table)

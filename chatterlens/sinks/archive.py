@@ -38,21 +38,22 @@ def create_archive(spark: SparkSession, table: str, columns: DataFrame, location
 
 
 def add_to_archive(comments: DataFrame, table: str) -> None:
-    """Add the comments that the archive lacks; those that it has, by id and creation time, stay as they are.
+    """Add the comments that the archive lacks, and replace those that it holds, by id and creation time, with other content.
 
-    Only parts that get new comments are written again, each as a whole and in
+    Only parts with something new are written again, each as a whole and in
     few files: Spark splits a part over several tasks only where it is large.
     An interrupted run leaves whole parts behind, and the next one completes them.
     """
     spark = comments.sparkSession
+    archive = spark.table(table)
     time = event_time("created")
     incoming = comments.withColumns(
         {"timestamp": time, "part": part_of(F.col("community")), "day": F.to_date(time)}
     ).dropDuplicates(KEY)
-    archive = spark.table(table)
-    near = archive.join(incoming.select(*PART).distinct(), PART, "left_semi")
-    fresh = incoming.join(near.select(*PART, *KEY), [*PART, *KEY], "left_anti")
-    kept = archive.join(fresh.select(*PART).distinct(), PART, "left_semi")
+    content = F.xxhash64(*archive.columns).alias("_content")  # compared for equal keys only
+    near = archive.join(incoming.select(*PART).distinct(), PART, "left_semi").select(*PART, *KEY, content)
+    fresh = incoming.select("*", content).join(near, [*PART, *KEY, "_content"], "left_anti")
+    kept = archive.join(fresh.select(*PART).distinct(), PART, "left_semi").join(fresh, [*PART, *KEY], "left_anti")
     rows = fresh.select(*archive.columns).unionAll(kept.select(*archive.columns)).hint("rebalance", *PART)
     before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

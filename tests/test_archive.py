@@ -8,7 +8,7 @@ import pytest
 from helpers import assert_same_rows, duckdb_frame, rows_of, spark_rows
 from pyspark.sql import functions as F
 
-from chatterlens.plans import archive, periods
+from chatterlens.plans import archive, ingest, periods
 from chatterlens.sinks.archive import add_to_archive, archived_comments, create_archive
 from chatterlens.storage import new_folder
 
@@ -58,6 +58,27 @@ def test_runs_add_up_and_leave_other_parts_alone(spark):
     assert "PartitionFilters: [part" in plan or "PartitionFilters: [isnotnull(day" in plan
 
 
+def test_edited_comments_replace_their_former_version(spark):
+    rows = [("a", 5, "c", "old"), ("b", 6, "c", None), ("c", 90_000, "c", "x")]
+    schema = "id string, created int, community string, body string"
+    comments = spark.createDataFrame(rows, schema).withColumn("timestamp", F.lit(None).cast("timestamp"))
+    table = f"archive_{uuid.uuid4().hex}"
+    create_archive(spark, table, comments, new_folder(spark, "test_archive"))
+    add_to_archive(comments, table)
+    edited = spark.createDataFrame([("a", 5, "c", "new"), ("b", 6, "c", None)], schema)
+    add_to_archive(edited.withColumn("timestamp", F.lit(None).cast("timestamp")), table)
+    assert {(r.id, r.body) for r in spark.table(table).collect()} == {("a", "new"), ("b", None), ("c", "x")}
+
+
+def test_streamed_comments_are_in_the_catalog(spark, small_dir):
+    table, run_dir = f"comments_{uuid.uuid4().hex}", new_folder(spark, "test_ingest_table")
+    for _ in range(2):  # the second run finds nothing new
+        found = archive.ingest_into_table(spark, small_dir, table, run_dir)
+        expected = ingest.ingest_comments_batch(spark, small_dir)
+        assert_same_rows(spark_rows(found, expected.columns), spark_rows(expected, expected.columns))
+    assert spark.table(table).count() == expected.count()
+
+
 def test_period_figures_equal_sql(spark, folder):
     found = periods.period_figures(spark, folder)
     expected = duckdb_frame(folder, periods.PERIOD_FIGURES_SQL)
