@@ -130,6 +130,18 @@ def _tokens(body: Column) -> Column:
     return F.filter(kept, lambda t: F.length(t) >= 2)
 
 
+def lexicon_words(body: Column | str, model: SentimentModel) -> Column:
+    """The tokens that carry a valence of their own, in lower case, as an array of (word, valence)."""
+    body = F.col(body) if isinstance(body, str) else body
+
+    def entry(t: Column) -> Column:
+        word = F.lower(t)
+        valence = F.when(model.kind(word).isNull(), model.valence(word))
+        return F.struct(word.alias("word"), valence.alias("valence"))
+
+    return F.filter(F.transform(_tokens(body), entry), lambda e: e["valence"].isNotNull())
+
+
 def _is_upper(t: Column, lowered: Column | None = None) -> Column:
     # Python's str.isupper(): some cased character and no lower-case one.
     low = F.lower(t) if lowered is None else lowered
