@@ -18,7 +18,7 @@ from chatterlens.storage import stored
 FATES = ("undecodable", "unwatched", "undated", "superseded", "stored")
 PLACE = ["topic", "partition", "offset"]
 #: Offsets whose gaps one task looks for; the first of each range is compared with the range before it.
-OFFSET_RANGE = 1_000_000
+OFFSET_RANGE = 10_000
 
 STREAM_AUDIT_SQL = "WITH " + DECODED_MESSAGES_CTE + """,
 topics AS (""" + TOPIC_REQUESTS_SQL + """),
