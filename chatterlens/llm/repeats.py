@@ -2,31 +2,43 @@
 
 Every window of ``width`` units (bytes or words) has an anchor: the short
 stretch inside it with the smallest hash. Equal windows have equal anchors,
-so only windows whose anchor occurs in several documents can repeat. Those
-that share an anchor stand next to each other in a document; such a run of
-windows travels as one text, and equal runs travel once. The runs of an
-anchor meet in one task, where the caller's search compares their windows.
-An anchor with too many windows for that is split: its windows are dealt by
-their beginnings, which grow longer until each group fits a task.
+so only windows whose anchor occurs in several documents can repeat.
+
+Texts are kept in compressed blocks. Each block first asks, with numbers
+alone, which of its anchors other documents hold. Neighbouring windows with
+such an anchor form a run; a block sends the text of each distinct run once.
+The runs of an anchor meet in one task, where the caller's search compares
+their windows, and the block learns the earliest document of each window. An
+anchor that too many documents hold is split: its windows are dealt by their
+beginnings, which grow longer until each group fits a task.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chatterlens.llm.batches import texts_of, whole_groups
 from chatterlens.llm.exact import task_prefix
-from chatterlens.storage import stored
+from chatterlens.llm.katz import packed, unpacked
+from chatterlens.storage import ROW, numbered, stored
 
 STEP = 0x9E3779B97F4A7C15
-#: An anchor with more windows than this, copies included, does not go to a task as a whole.
+#: An anchor that more documents hold than this does not go to a task as a whole.
 CROWDED = 1 << 14
+#: Bytes of text read before a block closes.
+BLOCK_BYTES = 1 << 20
+#: Bytes of text for each group that anchors are dealt to.
+GROUP_BYTES = 2 << 20
+#: Bytes of differing runs that are compared at once, but for the runs of a single anchor.
+SEARCH_BYTES = 1 << 18
 
 #: Takes runs (their units, and how many windows start in each) and gives each window a class:
 #: equal windows have equal classes.
@@ -76,190 +88,297 @@ def window_minimum(values: np.ndarray, size: int) -> np.ndarray:
 
 
 def anchors(hashes: np.ndarray, units: Units) -> np.ndarray:
-    """The anchor of the window that starts at each unit, as a signed number."""
+    """The anchor of the window that starts at each unit, as a number of 52 bits."""
     if len(hashes) < units.width:
         return np.empty(0, np.int64)
-    return window_minimum(gram_hashes(hashes, units.anchor), units.width - units.anchor + 1).view(np.int64)
+    found = window_minimum(gram_hashes(hashes, units.anchor), units.width - units.anchor + 1)
+    return (found >> np.uint64(12)).view(np.int64)
+
+
+def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """``counts`` consecutive numbers from each start on."""
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts joined and compressed, with their ids and sizes."""
+
+    def closed() -> pa.RecordBatch:
+        columns = [pa.array([ids], pa.list_(pa.int64())), pa.array([list(map(len, texts))], pa.list_(pa.int64()))]
+        return pa.record_batch([*columns, pa.array([zstandard.compress(b"".join(texts), 6)])], ["ids", "sizes", "texts"])
+
+    ids, texts, size = [], [], 0
+    for batch in batches:
+        for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts_of(batch)):
+            ids.append(doc_id)
+            texts.append(text)
+            size += len(text)
+            if size >= BLOCK_BYTES:
+                yield closed()
+                ids, texts, size = [], [], 0
+    if texts:
+        yield closed()
+
+
+class Block:
+    """The texts of a block, read as units that are numbered through, and the anchors of their windows."""
+
+    def __init__(self, row: dict, units: Units):
+        ends = np.cumsum(row["sizes"]).tolist()
+        data = zstandard.decompress(row["texts"])
+        self.units, self.ids = units, row["ids"]
+        self.texts = [data[end - size : end] for end, size in zip(ends, row["sizes"])]
+        self.parts = [units.split(text) for text in self.texts]
+        self.edges = np.cumsum([0, *map(len, self.parts)])
+
+    def find_anchors(self, groups: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each group, its anchors in order and how many texts hold them."""
+        self.found = [
+            anchors(self.units.hashes(parts), self.units) if i is not None else np.empty(0, np.int64)
+            for i, parts in zip(self.ids, self.parts)
+        ]
+        self.keys, held = np.unique(np.concatenate([np.unique(f) for f in self.found]), return_counts=True)
+        self.group = (self.keys.view(np.uint64) * np.uint64(STEP) >> np.uint64(32)).astype(np.int64) % groups
+        self.order = np.argsort(self.group, kind="stable")
+        for group, at in self.by_group(self.group[self.order]):
+            yield group, self.keys[self.order[at]], held[self.order[at]]
+
+    @staticmethod
+    def by_group(groups: np.ndarray) -> Iterator[tuple[int, slice]]:
+        edges = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1).tolist(), len(groups)]
+        return ((int(groups[a]), slice(a, b)) for a, b in zip(edges[:-1], edges[1:]) if b > a)
+
+    def runs(self, answers: list[dict], kind: int, longest: int) -> Iterator[tuple]:
+        """For each group, the distinct runs around anchors of a kind, and where they stand."""
+        kinds = np.empty(len(self.keys), np.uint8)
+        answers = sorted(answers, key=lambda a: a["group"])
+        kinds[self.order] = np.concatenate([np.frombuffer(zstandard.decompress(a["kinds"]), np.uint8) for a in answers])
+        # Neighbouring windows of a text with the same anchor, at most ``longest`` at a time.
+        found = np.concatenate(self.found)
+        sizes = np.array(list(map(len, self.found)))
+        text_ends = np.cumsum(sizes)
+        change = np.concatenate([[True], found[1:] != found[:-1]])
+        change[(text_ends - sizes)[sizes > 0]] = True
+        starts = np.flatnonzero(change)
+        counts = np.diff(starts, append=len(found))
+        pieces = (counts - 1) // longest + 1
+        ends = np.repeat(starts + counts, pieces)
+        starts = np.repeat(starts, pieces) + longest * ranges(np.zeros(len(pieces), np.int64), pieces)
+        counts = np.minimum(longest, ends - starts)
+        key = np.searchsorted(self.keys, found[starts])
+        mine = np.flatnonzero(kinds[key] == kind)
+        mine = mine[np.lexsort((key[mine], self.group[key[mine]]))]
+        key, starts, counts = key[mine], starts[mine], counts[mine]
+        text = np.searchsorted(text_ends, starts, side="right")
+        starts -= (text_ends - sizes)[text]
+        for group, at in self.by_group(self.group[key]):
+            runs: dict[bytes, list] = {}
+            places = []
+            columns = (c[at].tolist() for c in (text, starts, counts, self.keys[key]))
+            for t, start, count, anchor in zip(*columns):
+                piece = self.units.join(self.parts[t][start : start + count + self.units.width - 1])
+                run = runs.setdefault(piece, [len(runs), anchor & 0xFFFFFFFF, len(piece), count, self.ids[t]])
+                run[4] = min(run[4], self.ids[t])
+                places.append((run[0], start))
+            table = np.array([tuple(run[1:]) for run in runs.values()], _RUN)
+            placed = np.array(places, np.int64)
+            placed[:, 1] += self.edges[text[at]]
+            yield group, list(runs), table, np.array(list(map(tuple, placed.tolist())), _PLACE)
+
+    def covered(self, answers: list[dict]) -> list[np.ndarray]:
+        """For each text, which of its units lie in a window that an earlier document holds."""
+        marks = np.zeros(self.edges[-1] + 1, np.int64)
+        ids = np.array([i or 0 for i in self.ids], np.int64)
+        for answer in answers:
+            places, counts = unpacked(answer["places"], _PLACE), unpacked(answer["counts"], _NUMBER)
+            earliest = unpacked(answer["earliest"], _NUMBER)
+            each = counts[places["run"]]
+            windows = ranges(places["start"].astype(np.int64), each)
+            text = np.searchsorted(self.edges, places["start"], side="right") - 1
+            known = earliest[ranges((np.cumsum(counts) - counts)[places["run"]], each)]
+            windows = windows[known < np.repeat(ids[text], each)]
+            np.add.at(marks, windows, 1)
+            np.add.at(marks, windows + self.units.width, -1)
+        return np.split(np.cumsum(marks[:-1]) > 0, self.edges[1:-1])
+
+
+_NUMBER = np.dtype("<i8")
+_RUN = np.dtype([("anchor", "<u4"), ("size", "<i8"), ("count", "<i8"), ("owner", "<i8")])
+_PLACE = np.dtype([("run", "<u4"), ("start", "<u4")])
+
+
+def _batch(rows: list[tuple], names: str) -> pa.RecordBatch:
+    """Rows of numbers and bytes."""
+    columns = [pa.array(c, pa.binary() if isinstance(c[0], bytes) else pa.int64()) for c in zip(*rows)]
+    return pa.record_batch(columns, names.split())
+
+
+def _anchor_kinds(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """For each anchor that a block asks about: 0 if one document holds it, 1 if several do, 2 if more than ``most`` do."""
+    for table in whole_groups(batches, "group", 1 << 18):
+        asked = [np.cumsum(unpacked(a, _NUMBER)) for a in table.column("anchors").to_pylist()]
+        held = np.concatenate([unpacked(h, _NUMBER) for h in table.column("held").to_pylist()])
+        _, which = np.unique(np.concatenate(asked), return_inverse=True)
+        total = np.bincount(which, held)[which]
+        kinds = np.split((total > 1).astype(np.uint8) + (total > most), np.cumsum(list(map(len, asked)))[:-1])
+        columns = (table.column(c).to_pylist() for c in ("group", "block"))
+        rows = [(g, b, int(k.max() == 2), zstandard.compress(k.tobytes())) for g, b, k in zip(*columns, kinds)]
+        yield _batch(rows, "group block crowded kinds")
+
+
+def earliest_owners(pieces: list[bytes], counts: np.ndarray, owners: np.ndarray, units: Units, search: Search) -> np.ndarray:
+    """For each window of each run, the smallest id among the runs that hold it."""
+    classes = np.concatenate(search([units.split(p) for p in pieces], counts.tolist()))
+    _, classes = np.unique(classes, return_inverse=True)
+    least = np.full(classes.max() + 1, np.iinfo(np.int64).max)
+    np.minimum.at(least, classes, np.repeat(owners, counts))
+    return least[classes]
+
+
+def _compared_runs(table: pa.Table, units: Units, search: Search) -> pa.RecordBatch:
+    """For each block, the earliest document of every window of its runs."""
+    numbers: dict[bytes, int] = {}
+    held, which = [], []
+    for runs, texts in zip(table.column("runs").to_pylist(), table.column("pieces").to_pylist()):
+        runs, data = unpacked(runs, _RUN), zstandard.decompress(texts)
+        ends = np.cumsum(runs["size"])
+        pieces = [data[a:b] for a, b in zip((ends - runs["size"]).tolist(), ends.tolist())]
+        held.append(runs)
+        which.append(np.array([numbers.setdefault(p, len(numbers)) for p in pieces]))
+    pieces, every, at = list(numbers), np.concatenate(held), np.concatenate(which)
+    owners = np.full(len(pieces), np.iinfo(np.int64).max)
+    np.minimum.at(owners, at, every["owner"])
+    counts, anchor = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int64)
+    counts[at], anchor[at] = every["count"], every["anchor"]
+    first = np.cumsum(counts) - counts
+    earliest = np.repeat(owners, counts)
+
+    # An anchor with a single run has nothing to compare.
+    together = defaultdict(list)
+    for run, key in enumerate(anchor.tolist()):
+        together[key].append(run)
+    several = [runs for runs in together.values() if len(runs) > 1]
+    todo, size = [], 0
+    for n, runs in enumerate(several, 1):
+        todo += runs
+        size += sum(len(pieces[r]) for r in runs)
+        if size >= SEARCH_BYTES or n == len(several):
+            found = earliest_owners([pieces[r] for r in todo], counts[todo], owners[todo], units, search)
+            earliest[ranges(first[todo], counts[todo])] = found
+            todo, size = [], 0
+    columns = (table.column(c).to_pylist() for c in ("block", "places"))
+    rows = [
+        (block, places, packed(counts[w]), packed(earliest[ranges(first[w], counts[w])]))
+        for block, places, w in zip(*columns, which)
+    ]
+    return _batch(rows, "block places counts earliest")
+
+
+_ANSWER = "block long, places binary, counts binary, earliest binary"
+
+
+def _split_anchors(windows: DataFrame, units: Units, search: Search) -> DataFrame:
+    """Answers for single windows (block, places, owner, text) whose anchors are crowded."""
 
-
-def runs(found: np.ndarray, wanted: np.ndarray, longest: int) -> Iterator[tuple[int, int]]:
-    """Where windows with the same wanted anchor start: (first, count), at most ``longest`` at a time."""
-    mine = np.isin(found, wanted)
-    change = np.flatnonzero((found[1:] != found[:-1]) | (mine[1:] != mine[:-1])) + 1
-    edges = np.concatenate([[0], change, [len(found)]])
-    for first, last in zip(edges[:-1].tolist(), edges[1:].tolist()):
-        if last > first and mine[first]:
-            for at in range(first, last, longest):
-                yield at, min(longest, last - at)
-
-
-def _repeated_windows(table: pa.Table, units: Units, search: Search) -> list[np.ndarray]:
-    """For each run, which of its windows also start in a run of an earlier document."""
-    owners, counts = table.column("owner").to_numpy(), table.column("count").to_pylist()
-    classes = np.concatenate(search([units.split(p) for p in texts_of(table, "piece")], counts))
-    ids = np.repeat(owners, counts)
-    order = np.lexsort((ids, classes))
-    first = np.concatenate([[True], classes[order][1:] != classes[order][:-1]])
-    earliest = np.empty(len(classes), np.int64)
-    earliest[order] = ids[order][np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))]
-    return np.split(earliest < ids, np.cumsum(counts)[:-1])
-
-
-def _split_anchors(distinct: DataFrame, units: Units, search: Search) -> DataFrame:
-    """(digest, owner, flags) for distinct runs whose anchors are crowded, each window on its own."""
-
-    def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "prefix", SEARCH_BYTES):
+            owners = table.column("owner").to_numpy()
+            found = earliest_owners(texts_of(table), np.ones(len(table), np.int64), owners, units, search)
+            columns = [table.column(c).combine_chunks() for c in ("block", "places")]
+            yield pa.record_batch([*columns, pa.array(found)], ["block", "places", "earliest"])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        one = packed(np.ones(1, _NUMBER))
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("digest", "owner", "count"))
-            for digest, owner, count, piece in zip(*columns, texts_of(batch, "piece")):
-                parts = units.split(piece)
-                texts = [units.join(parts[at : at + units.width]) for at in range(count)]
-                yield pa.record_batch(
-                    [pa.array([digest] * count), pa.array([owner] * count), pa.array(range(count), pa.int64()),
-                     pa.array(texts, pa.binary())],
-                    names=["digest", "owner", "at", "text"],
-                )
+            rows = zip(*(batch.column(c).to_pylist() for c in ("block", "places", "earliest")))
+            rows = [(block, places, one, packed(np.array([least], _NUMBER))) for block, places, least in rows]
+            if rows:
+                yield _batch(rows, "block places counts earliest")
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "prefix", 1 << 18):
-            single = table.select(["owner"]).append_column("piece", table.column("text"))
-            single = single.append_column("count", pa.array([1] * len(table), pa.int64()))
-            repeated = pa.array(np.concatenate(_repeated_windows(single, units, search)))
-            columns = [table.column(c).combine_chunks() for c in ("digest", "owner", "at")]
-            yield pa.record_batch([*columns, repeated], names=["digest", "owner", "at", "repeated"])
-
-    windows = stored(distinct.mapInArrow(window_rows, "digest string, owner long, at long, text binary"), "windows")
     dealt = windows.withColumn("prefix", task_prefix(windows))
     below = (
         dealt.where("prefix != text")
         .repartition("prefix")
         .sortWithinPartitions("prefix")
-        .mapInArrow(compare, "digest string, owner long, at long, repeated boolean")
+        .mapInArrow(compare, "block long, places binary, earliest long")
     )
     # Where a beginning has grown to the whole window, its group holds equal windows only.
-    whole = dealt.where("prefix = text").drop("prefix")
+    whole = dealt.where("prefix = text").select("block", "places", "owner", "text")
     earliest = whole.groupBy("text").agg(F.min("owner").alias("earliest"))
-    repeated = (F.col("earliest") < F.col("owner")).alias("repeated")
-    whole = whole.join(earliest, "text").select("digest", "owner", "at", repeated)
-    marks = F.transform(
-        F.array_sort(F.collect_list(F.struct("at", "repeated"))),
-        lambda w: F.when(w["repeated"], F.lit("\x01")).otherwise(F.lit("\x00")),
-    )
-    return below.union(whole).groupBy("digest", "owner").agg(F.array_join(marks, "").cast("binary").alias("flags"))
+    return below.union(whole.join(earliest, "text").select("block", "places", "earliest")).mapInArrow(answer, _ANSWER)
 
 
-def repeated_spans(docs: DataFrame, units: Units, search: Search) -> DataFrame:
-    """(row, starts, counts) for ``docs`` (doc_id, row, text): runs of windows that start in an earlier document too."""
-
-    def anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def without_repeats(
+    docs: DataFrame, units: Units, search: Search, result: Callable[[bytes, np.ndarray], tuple], schema: str
+) -> DataFrame:
+    """``result`` of every whole text and its covered units, after the document's id."""
+    longest, most = units.width - units.anchor + 1, CROWDED
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    blocks = numbered(rows.mapInArrow(_blocks, "ids array<long>, sizes array<long>, texts binary"), "repeats")
+    blocks = blocks.withColumnRenamed(ROW, "block")
+    size = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0]
+    groups = 1 + (size or 0) // GROUP_BYTES
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(anchors(units.hashes(units.split(text)), units)) for text in texts_of(batch)]
-            if found:
-                ids = np.repeat(batch.column("doc_id").to_numpy(), [len(f) for f in found])
-                yield pa.record_batch([pa.array(np.concatenate(found)), pa.array(ids)], names=["anchor", "doc_id"])
+            for row in batch.to_pylist():
+                asked = Block(row, units).find_anchors(groups)
+                out = [(g, row["block"], packed(np.diff(keys, prepend=0)), packed(held)) for g, keys, held in asked]
+                if out:
+                    yield _batch(out, "group block anchors held")
 
-    def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def found_runs(batches: Iterator[pa.RecordBatch], kind: int, longest: int) -> Iterator[tuple]:
         for batch in batches:
-            columns = (batch.column(c).to_pylist() for c in ("doc_id", "row"))
-            out: list[tuple] = []
-            for doc_id, row, wanted, text in zip(*columns, batch.column("anchors"), texts_of(batch)):
-                parts = units.split(text)
-                found = anchors(units.hashes(parts), units)
-                for first, count in runs(found, wanted.values.to_numpy(), units.width - units.anchor + 1):
-                    piece = units.join(parts[first : first + count + units.width - 1])
-                    out.append((int(found[first]), piece, doc_id, row, first, count))
-            if out:
-                yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*out), run_kinds)], names=run_names)
-
-    run_names = ["anchor", "piece", "doc_id", "row", "first", "count"]
-    run_kinds = [pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.int64()]
+            for row in batch.to_pylist():
+                block = Block(row, units)
+                list(block.find_anchors(groups))
+                for found in block.runs(row["answers"], kind, longest):
+                    yield row["block"], *found
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, "anchor", 1 << 18):
-            _, which, sizes = np.unique(table.column("anchor").to_numpy(), return_inverse=True, return_counts=True)
-            alone = sizes[which] == 1  # every document has the same run here, so there is nothing to compare
-            flags = [bytes(count) for count in table.column("count").to_pylist()]
-            compared = table.filter(pa.array(~alone))
-            if len(compared):
-                found = _repeated_windows(compared, units, search)
-                for at, repeated in zip(np.flatnonzero(~alone), found):
-                    flags[at] = repeated.astype(np.uint8).tobytes()
-            yield pa.record_batch(
-                [
-                    table.column("digest").combine_chunks(),
-                    table.column("owner").combine_chunks(),
-                    pa.array(flags, pa.binary()),
-                ],
-                names=["digest", "owner", "flags"],
-            )
-
-    narrow = docs.select("doc_id", "text").where("doc_id is not null")
-    found = narrow.mapInArrow(anchor_rows, "anchor long, doc_id long")
-    shared = found.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    wanted = found.join(shared.select("anchor"), "anchor").groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
-    # Only what may repeat is written: a small part of the texts, which two steps below read.
-    pieces = stored(
-        docs.join(wanted, "doc_id")
-        .mapInArrow(run_rows, "anchor long, piece binary, doc_id long, row long, first long, count long")
-        .withColumn("digest", F.md5("piece")),
-        "repeats",
-    )
-    # Equal runs of an anchor are compared once, on behalf of the earliest document that holds them.
-    def distinct(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("anchor", "digest", "count").agg(
-            F.min("doc_id").alias("owner"), F.first("piece").alias("piece")
-        )
-
-    crowded = stored(
-        pieces.groupBy("anchor").agg(F.sum("count").alias("windows")).where(F.col("windows") > CROWDED).select("anchor"),
-        "crowded",
-    )
-    split = not crowded.isEmpty()
-    compared = (
-        distinct(pieces.join(crowded, "anchor", "left_anti") if split else pieces)
-        .repartition("anchor")
-        .sortWithinPartitions("anchor")
-        .mapInArrow(compare, "digest string, owner long, flags binary")
-    )
-    if split:
-        compared = compared.union(_split_anchors(distinct(pieces.join(crowded, "anchor", "left_semi")), units, search))
-    placed = pieces.select("digest", "doc_id", "row", "first", "count").join(compared, "digest")
-    every = F.expr("repeat('\\u0001', cast(count as int))").cast("binary")
-    return placed.groupBy("row").agg(
-        F.collect_list(
-            F.struct("first", F.when(F.col("doc_id") > F.col("owner"), every).otherwise(F.col("flags")).alias("flags"))
-        ).alias("repeats")
-    )
-
-
-def covered(n: int, width: int, repeats: list[dict] | None) -> np.ndarray:
-    """Which of n units lie in a repeated window."""
-    edges = np.zeros(n + 1, np.int64)
-    for run in repeats or ():
-        starts = run["first"] + np.flatnonzero(np.frombuffer(run["flags"], np.uint8))
-        np.add.at(edges, starts, 1)
-        np.add.at(edges, starts + width, -1)
-    return np.cumsum(edges[:-1]) > 0
+    def run_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, group, pieces, runs, places in found_runs(batches, 1, longest):
+            row = (group, block, packed(runs), packed(places), zstandard.compress(b"".join(pieces)))
+            yield _batch([row], "group block runs places pieces")
 
+    def window_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block, _, pieces, runs, places in found_runs(batches, 2, 1):
+            places = places[np.argsort(places["run"], kind="stable")]
+            each = np.split(places["start"], np.flatnonzero(np.diff(places["run"])) + 1)
+            starts = [packed(np.array([(0, s) for s in found.tolist()], _PLACE)) for found in each]
+            yield _batch(list(zip([block] * len(pieces), starts, runs["owner"].tolist(), pieces)), "block places owner text")
 
-def without_repeats(
-    docs: DataFrame, units: Units, search: Search, result: Callable[[bytes, np.ndarray], tuple], schema: str
-) -> DataFrame:
-    """``result`` of every whole text and its covered units, after the document's id."""
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("doc_id", "text").alias("row"), "text")
-    names = ["doc_id", *(c.split()[0] for c in schema.split(", "))]
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, "group", 1 << 18):
+            yield _compared_runs(table, units, search)
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["doc_id", *(c.split()[0] for c in schema.split(", "))]
         for batch in batches:
-            repeats = batch.column("repeats").to_pylist()
-            out = []
-            for text, found in zip(texts_of(batch), repeats):
-                n = len(units.split(text)) if found else 0
-                out.append(result(text, covered(n, units.width, found)))
-            if out:
-                yield pa.record_batch([batch.column("doc_id"), *map(pa.array, zip(*out))], names=names)
-
-    spans = repeated_spans(rows, units, search)
-    return rows.join(spans, "row", "left").select("doc_id", "text", "repeats").mapInArrow(
-        finish, f"doc_id long, {schema}"
+            for row in batch.to_pylist():
+                block = Block(row, units)
+                out = [result(text, gone) for text, gone in zip(block.texts, block.covered(row["answers"] or []))]
+                yield pa.record_batch([pa.array(block.ids, pa.int64()), *map(pa.array, zip(*out))], names=names)
+
+    asked = blocks.mapInArrow(ask, "group long, block long, anchors binary, held binary")
+    kinds = stored(
+        asked.repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(lambda batches: _anchor_kinds(batches, most), "group long, block long, crowded long, kinds binary"),
+        "anchors",
+    )
+    known = kinds.groupBy("block").agg(
+        F.collect_list(F.struct("group", "kinds")).alias("answers"), F.max("crowded").alias("crowded")
+    )
+    answers = (
+        blocks.join(known, "block")
+        .mapInArrow(run_rows, "group long, block long, runs binary, places binary, pieces binary")
+        .repartition("group")
+        .sortWithinPartitions("group")
+        .mapInArrow(compare, _ANSWER)
     )
+    if not kinds.where("crowded = 1").isEmpty():
+        crowded = blocks.join(known.where("crowded = 1"), "block")
+        windows = crowded.mapInArrow(window_rows, "block long, places binary, owner long, text binary")
+        answers = answers.union(_split_anchors(stored(windows, "windows"), units, search))
+    found = answers.groupBy("block").agg(F.collect_list(F.struct("places", "counts", "earliest")).alias("answers"))
+    return blocks.join(found, "block", "left").mapInArrow(finish, f"doc_id long, {schema}")

@@ -61,18 +61,18 @@ def test_no_search_gets_all_windows_of_a_common_passage(spark, monkeypatch):
         return deep_nodes(pieces, counts)
 
     passage = " ".join(f"p{i}" for i in range(60))
-    rows = [(i, i, f"{' '.join(f'a{i}x{k}' for k in range(30))} {passage} z{i}") for i in range(2000)]
-    docs = spark.createDataFrame(rows, "doc_id long, row long, text string")
+    rows = [(i, f"{' '.join(f'a{i}x{k}' for k in range(30))} {passage} z{i}") for i in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
     size = "spark.sql.execution.arrow.maxRecordsPerBatch"  # small groups share a search up to the end of a batch
     before = spark.conf.get(size)
     spark.conf.set(size, 200)
     try:
-        found = {r.row: r.repeats for r in repeats.repeated_spans(docs, WORDS, search).collect()}
+        found = repeats.without_repeats(docs, WORDS, search, lambda text, gone: (gone.tolist(),), "gone array<boolean>")
+        gone = {r.doc_id: r.gone for r in found.collect()}
     finally:
         spark.conf.set(size, before)
-    for i in (0, 1, 1999):
-        gone = repeats.covered(91, 50, found[i])
-        assert gone.tolist() == [i > 0 and 30 <= k < 90 for k in range(91)]
+    for i in range(2000):
+        assert gone[i] == [i > 0 and 30 <= k < 90 for k in range(91)]
 
 
 @pytest.mark.parametrize("remove", [without_repeated_bytes, without_repeated_passages])
