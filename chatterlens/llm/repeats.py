@@ -97,7 +97,7 @@ def anchors(hashes: np.ndarray, units: Units) -> np.ndarray:
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """``counts`` consecutive numbers from each start on."""
-    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+    return np.repeat(starts - np.cumsum(counts) + counts, counts) + np.arange(counts.sum(), dtype=np.int64)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -226,6 +226,39 @@ def _anchor_kinds(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.R
         yield _batch(rows, "group block crowded kinds")
 
 
+def common_parts(parts: list, anchor: np.ndarray, units: Units) -> tuple[np.ndarray, np.ndarray]:
+    """For each run, from where to where another run with its anchor may hold the same units.
+
+    Runs are laid on each other at their anchors and followed to both sides,
+    unit by unit, for as long as another run goes on in the same way. A window
+    that two runs share lies in what they share. Where an anchor stands
+    several times in one run, its runs are left whole.
+    """
+    hashes = np.concatenate([units.hashes(p) for p in parts])
+    sizes = np.array(list(map(len, parts)))
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    grams = gram_hashes(hashes, units.anchor) >> np.uint64(12) & np.uint64(0xFFFFFFFF)
+    run = np.repeat(np.arange(len(parts)), sizes)[: len(grams)]
+    at = np.flatnonzero(grams == anchor.astype(np.uint64)[run])
+    at = at[at + units.anchor <= ends[run[at]]]
+    once = ~np.isin(anchor, anchor[np.bincount(run[at], minlength=len(parts)) != 1])
+    at = at[once[run[at]]]
+    run = run[at]
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * _powers(STEP, len(hashes)), dtype=np.uint64)])
+    inverse = _powers(pow(STEP, -1, 1 << 64), len(hashes))
+    first, last = starts.copy(), ends.copy()
+    first[run], last[run] = at, at + units.anchor
+    for more in range(1, units.width - units.anchor + 1):
+        for left, right, edge, side in ((at - more, at + units.anchor, first, 0), (at, at + units.anchor + more, last, 1)):
+            inside = np.flatnonzero((left >= starts[run]) & (right <= ends[run]))
+            keys = (sums[right[inside]] - sums[left[inside]]) * inverse[left[inside]]
+            _, which, held = np.unique(keys, return_inverse=True, return_counts=True)
+            shared = inside[held[which] > 1]
+            edge[run[shared]] = (left, right)[side][shared]
+    return first - starts, last - starts
+
+
 def earliest_owners(pieces: list[bytes], counts: np.ndarray, owners: np.ndarray, units: Units, search: Search) -> np.ndarray:
     """For each window of each run, the smallest id among the runs that hold it."""
     classes = np.concatenate(search([units.split(p) for p in pieces], counts.tolist()))
@@ -235,6 +268,30 @@ def earliest_owners(pieces: list[bytes], counts: np.ndarray, owners: np.ndarray,
     return least[classes]
 
 
+def _earliest_of_texts(
+    texts: list[bytes], text: np.ndarray, windows: np.ndarray, owner: np.ndarray, anchor: np.ndarray, units: Units, search: Search
+) -> np.ndarray:
+    """The smallest id for each window of runs that are given by the number of their text."""
+    owners = np.full(len(texts), np.iinfo(np.int64).max)
+    np.minimum.at(owners, text, owner)
+    counts, anchors_of = np.empty(len(texts), np.int64), np.empty(len(texts), np.int64)
+    counts[text], anchors_of[text] = windows, anchor
+    first, earliest = np.cumsum(counts) - counts, np.repeat(owners, counts)
+    together = defaultdict(list)
+    for number, key in enumerate(anchors_of.tolist()):
+        together[key].append(number)
+    differing = [numbers for numbers in together.values() if len(numbers) > 1]
+    todo, size = [], 0
+    for n, numbers in enumerate(differing, 1):
+        todo += numbers
+        size += sum(len(texts[i]) for i in numbers)
+        if size >= SEARCH_BYTES or n == len(differing):
+            found = earliest_owners([texts[i] for i in todo], counts[todo], owners[todo], units, search)
+            earliest[ranges(first[todo], counts[todo])] = found
+            todo, size = [], 0
+    return earliest[ranges(first[text], windows)]
+
+
 def _compared_runs(table: pa.Table, units: Units, search: Search) -> pa.RecordBatch:
     """For each block, the earliest document of every window of its runs."""
     numbers: dict[bytes, int] = {}
@@ -253,19 +310,19 @@ def _compared_runs(table: pa.Table, units: Units, search: Search) -> pa.RecordBa
     first = np.cumsum(counts) - counts
     earliest = np.repeat(owners, counts)
 
-    # An anchor with a single run has nothing to compare.
-    together = defaultdict(list)
-    for run, key in enumerate(anchor.tolist()):
-        together[key].append(run)
-    several = [runs for runs in together.values() if len(runs) > 1]
-    todo, size = [], 0
-    for n, runs in enumerate(several, 1):
-        todo += runs
-        size += sum(len(pieces[r]) for r in runs)
-        if size >= SEARCH_BYTES or n == len(several):
-            found = earliest_owners([pieces[r] for r in todo], counts[todo], owners[todo], units, search)
-            earliest[ranges(first[todo], counts[todo])] = found
-            todo, size = [], 0
+    # An anchor with a single run has nothing to compare. Of the others, only what two runs may share is.
+    _, which_anchor, runs_of = np.unique(anchor, return_inverse=True, return_counts=True)
+    several = np.flatnonzero(runs_of[which_anchor] > 1)
+    if len(several):
+        parts = [units.split(pieces[r]) for r in several.tolist()]
+        starts, ends = common_parts(parts, anchor[several], units)
+        long = np.flatnonzero(ends - starts >= units.width)
+        spans = zip(long.tolist(), starts[long].tolist(), ends[long].tolist())
+        several, starts, windows = several[long], starts[long], (ends - starts)[long] - units.width + 1
+        texts: dict[bytes, int] = {}
+        text = np.array([texts.setdefault(units.join(parts[i][a:b]), len(texts)) for i, a, b in spans], np.int64)
+        found = _earliest_of_texts(list(texts), text, windows, owners[several], anchor[several], units, search)
+        earliest[ranges(first[several] + starts, windows)] = found
     columns = (table.column(c).to_pylist() for c in ("block", "places"))
     rows = [
         (block, places, packed(counts[w]), packed(earliest[ranges(first[w], counts[w])]))
