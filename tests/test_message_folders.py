@@ -34,3 +34,10 @@ def test_stream_enrich_scores_every_message(spark, folder):
     rows = jobs.stream_enrich(spark, folder).collect()
     assert sorted(r.offset for r in rows) == list(range(7))
     assert {r.sentiment_tag for r in rows} == {"positive"}
+
+
+def test_stream_source_returns_every_message_unchanged(spark, folder):
+    sent = spark.read.parquet(f"{folder}/comment_messages.parquet")
+    found = jobs.stream_source(spark, folder).select(*sent.columns)
+    assert found.count() == 7
+    assert found.exceptAll(sent).isEmpty()
