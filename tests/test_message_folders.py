@@ -41,3 +41,8 @@ def test_stream_source_returns_every_message_unchanged(spark, folder):
     found = jobs.stream_source(spark, folder).select(*sent.columns)
     assert found.count() == 7
     assert found.exceptAll(sent).isEmpty()
+
+
+def test_watermarked_dedup_drops_the_copy(spark, folder):
+    rows = jobs.watermarked_dedup(spark, folder).collect()
+    assert sorted(r.id for r in rows) == [f"a{i}" for i in range(6)]
