@@ -3,7 +3,7 @@
 import pytest
 
 from chatterlens.functions.text import URL_PATTERN
-from chatterlens.plans import messages
+from chatterlens.plans import insights, messages
 
 
 def cleanings(df) -> int:
@@ -11,6 +11,6 @@ def cleanings(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count(URL_PATTERN)
 
 
-@pytest.mark.parametrize("job", [messages.global_word_stats])
+@pytest.mark.parametrize("job", [messages.global_word_stats, insights.trending_words])
 def test_comments_are_cleaned_once(spark, small_dir, job):
     assert cleanings(job(spark, small_dir)) == 1
