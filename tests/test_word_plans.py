@@ -11,6 +11,8 @@ def cleanings(df) -> int:
     return df._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count(URL_PATTERN)
 
 
-@pytest.mark.parametrize("job", [messages.global_word_stats, insights.trending_words])
+@pytest.mark.parametrize(
+    "job", [messages.global_word_stats, insights.trending_words, messages.approx_top_words]
+)
 def test_comments_are_cleaned_once(spark, small_dir, job):
     assert cleanings(job(spark, small_dir)) == 1
