@@ -12,7 +12,8 @@ def cleanings(df) -> int:
 
 
 @pytest.mark.parametrize(
-    "job", [messages.global_word_stats, insights.trending_words, messages.approx_top_words]
+    "job",
+    [messages.global_word_stats, insights.trending_words, messages.approx_top_words, messages.approx_top_words_sketch],
 )
 def test_comments_are_cleaned_once(spark, small_dir, job):
     assert cleanings(job(spark, small_dir)) == 1
