@@ -5,7 +5,7 @@ import random
 import pytest
 
 from chatterlens.llm import exact, repeats
-from chatterlens.llm.suffix_array import suffix_array, without_repeated_bytes
+from chatterlens.llm.suffix_array import sorted_suffixes, suffix_array, without_repeated_bytes
 from chatterlens.llm.suffix_tree import WORDS, deep_nodes, without_repeated_passages
 
 
@@ -79,3 +79,24 @@ def test_no_search_gets_all_windows_of_a_common_passage(spark, monkeypatch):
 def test_odd_rows(remove, odd_docs, no_docs):
     assert remove(no_docs).count() == 0
     assert remove(odd_docs).count() == odd_docs.count()
+
+
+def test_suffixes_that_agree_to_a_depth_share_a_rank():
+    rng = random.Random(2)
+    for _ in range(500):
+        text = bytes(rng.choices(b"ab", k=rng.randint(0, 40)))
+        starts = sorted({text[i : i + 9] for i in range(len(text))})
+        _, ranks = sorted_suffixes(text, 9)
+        assert ranks.tolist() == [starts.index(text[i : i + 9]) + 1 for i in range(len(text))]
+
+
+def test_copies_do_not_crowd_an_anchor(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "CROWDED", 20)
+
+    def split(*_):
+        raise AssertionError("copies were dealt window by window")
+
+    monkeypatch.setattr(repeats, "_split_anchors", split)
+    text = " ".join(f"p{i}" for i in range(60))
+    rows = without_repeated_bytes(spark.createDataFrame([(i, text) for i in range(100)], "doc_id long, text string"))
+    assert {r.doc_id: r.n_removed for r in rows.collect()} == {i: len(text) * (i > 0) for i in range(100)}
