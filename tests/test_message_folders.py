@@ -46,3 +46,9 @@ def test_stream_source_returns_every_message_unchanged(spark, folder):
 def test_watermarked_dedup_drops_the_copy(spark, folder):
     rows = jobs.watermarked_dedup(spark, folder).collect()
     assert sorted(r.id for r in rows) == [f"a{i}" for i in range(6)]
+
+
+@pytest.mark.parametrize("job", [jobs.stream_source])
+def test_a_topic_without_messages_gives_an_empty_table(spark, tmp_path, job):
+    (tmp_path / "comment_messages.parquet").mkdir()
+    assert job(spark, str(tmp_path)).collect() == []
