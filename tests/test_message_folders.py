@@ -48,7 +48,7 @@ def test_watermarked_dedup_drops_the_copy(spark, folder):
     assert sorted(r.id for r in rows) == [f"a{i}" for i in range(6)]
 
 
-@pytest.mark.parametrize("job", [jobs.stream_source])
+@pytest.mark.parametrize("job", [jobs.stream_source, jobs.watermarked_dedup])
 def test_a_topic_without_messages_gives_an_empty_table(spark, tmp_path, job):
     (tmp_path / "comment_messages.parquet").mkdir()
     assert job(spark, str(tmp_path)).collect() == []
