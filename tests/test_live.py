@@ -46,7 +46,7 @@ def test_comments_are_printed_by_the_tasks_that_hold_them():
     code = """
 from pyspark.sql import SparkSession
 from chatterlens.streaming.pipeline import print_batch
-spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false").getOrCreate()
 print_batch(spark.createDataFrame([("a", None), ("b", 2)], "id string, score int"), 7)
 print_batch(spark.createDataFrame([], "id string"), 8)
 """
