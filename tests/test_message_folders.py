@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from chatterlens.schemas import ENVELOPE
 from chatterlens.streaming import jobs
@@ -52,3 +53,16 @@ def test_watermarked_dedup_drops_the_copy(spark, folder):
 def test_a_topic_without_messages_gives_an_empty_table(spark, tmp_path, job):
     (tmp_path / "comment_messages.parquet").mkdir()
     assert job(spark, str(tmp_path)).collect() == []
+
+
+def test_a_file_that_is_split_into_empty_parts_is_dealt_out(spark, tmp_path):
+    from chatterlens.sources.tables import spread
+
+    spark.range(100_000).coalesce(1).write.parquet(str(tmp_path / "one"))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")  # one row group, many splits
+    try:
+        held = spread(spark.read.parquet(str(tmp_path / "one"))).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(held) >= spark.sparkContext.defaultParallelism

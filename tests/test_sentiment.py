@@ -87,6 +87,14 @@ def test_plan_has_no_python(spark, toy_model):
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
 
 
+def test_tokens_are_stripped_without_a_pattern(spark, toy_model):
+    bodies = [("(good)\x1d!!bad!!",), ("caf\u00e9\u00a0'good'",), ("...",)]
+    df = add_sentiment_score(spark.createDataFrame(bodies, "body string"), toy_model)
+    assert "regexp_replace(" not in df._jdf.queryExecution().executedPlan().toString()
+    found = [r.sentiment_score for r in df.collect()]
+    assert found == pytest.approx([-0.3956, 0.4588, 0.0], abs=1e-4)
+
+
 def test_large_lexicon_scores_alike(spark, data_dir):
     from chatterlens.plans.context import JobContext
 
