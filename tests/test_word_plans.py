@@ -2,7 +2,7 @@
 
 import pytest
 
-from chatterlens.functions.text import URL_PATTERN
+from chatterlens.functions.text import URL_PATTERN, strip_urls
 from chatterlens.plans import insights, messages
 
 
@@ -19,3 +19,10 @@ def cleanings(df) -> list[str]:
 def test_comments_are_cleaned_once(spark, small_dir, job):
     readers = 2 if job is insights.trending_words else 1  # its words and its totals read the same counts
     assert cleanings(job(spark, small_dir)) == ["Project"] * readers
+
+
+def test_only_texts_with_a_part_of_an_address_are_searched(spark):
+    texts = spark.createDataFrame([("see HTTP://a.b http://a.b x.com! www.c", ), ("a://b .co",), (None,)], "body string")
+    df = texts.select(strip_urls("body").alias("left"))
+    assert "contains(body" in df._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert [r.left for r in df.collect()] == ["see HTTP://a.b  !", "a://b .co", None]
