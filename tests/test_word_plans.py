@@ -2,7 +2,7 @@
 
 import pytest
 
-from chatterlens.functions.text import URL_PATTERN, strip_urls
+from chatterlens.functions.text import URL_PATTERN, strip_urls, with_content_words
 from chatterlens.plans import insights, messages
 
 
@@ -21,6 +21,14 @@ def test_comments_are_cleaned_once(spark, small_dir, job):
     assert cleanings(job(spark, small_dir)) == ["Project"] * readers
 
 
+def test_words_take_one_search_for_each_cleaning_pass(spark):
+    comments = spark.createDataFrame([("good day \n\t",), (" \n ",), ("",), ("a\n\nwww.b see c.com",)], "body string")
+    df = with_content_words(comments, ["see"], "words")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("regexp_replace(") == 3
+    assert [r.words for r in df.collect()] == [["good", "day"], [], [], ["a"]]
+
+
 def test_only_texts_with_a_part_of_an_address_are_searched(spark):
     texts = spark.createDataFrame([("see HTTP://a.b http://a.b x.com! www.c", ), ("a://b .co",), (None,)], "body string")
     df = texts.select(strip_urls("body").alias("left"))
