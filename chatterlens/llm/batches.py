@@ -27,14 +27,16 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str, max_bytes: int = 3
     for batch in batches:
         if not batch.num_rows:
             continue
-        if size >= max_bytes:
-            keys, last = batch.column(key), held[-1].column(key)[-1]
-            same = pc.fill_null(pc.equal(keys, last), last.as_py() is None)
-            change = pc.index(same, False).as_py()
-            if change >= 0:
-                yield pa.Table.from_batches([*held, batch.slice(0, change)])
-                held, size, batch = [], 0, batch.slice(change)
-        held.append(batch)
-        size += batch.nbytes
+        keys, start = batch.column(key), 0
+        changes = pc.run_end_encode(keys).run_ends.to_pylist()[:-1]
+        if held and not keys[0].equals(held[-1].column(key)[-1]):
+            changes.insert(0, 0)
+        for change in changes:
+            part = batch.slice(start, change - start)
+            if size + part.nbytes >= max_bytes:
+                yield pa.Table.from_batches([*held, part])
+                held, size, start = [], 0, change
+        held.append(batch.slice(start))
+        size += held[-1].nbytes
     if held:
         yield pa.Table.from_batches(held)

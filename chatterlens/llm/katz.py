@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from itertools import count
 from zlib import crc32
 
 import numpy as np
@@ -81,6 +82,11 @@ class WordShares:
         return np.log10((counts + 0.1) / (self.total + 0.1 * (self.distinct + 1)))
 
 
+def numbering() -> defaultdict[bytes, int]:
+    """Gives each new word the next number. Nothing in it refers back to it, so its memory is free once it is dropped."""
+    return defaultdict(count().__next__)
+
+
 def packed(table: np.ndarray) -> bytes:
     """Numbers compressed byte position by byte position, so that high zero bytes take no room."""
     return zstandard.compress(np.ascontiguousarray(table.view(np.uint8).reshape(len(table), -1).T))
@@ -113,16 +119,12 @@ _BLOCK = pa.schema(
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Texts as numbers of the block's own words, with each word and how often the texts to learn from hold it."""
 
-    def opened() -> defaultdict[bytes, int]:
-        numbers: defaultdict[bytes, int] = defaultdict(lambda: len(numbers))
-        return numbers
-
     def closed() -> pa.RecordBatch:
         tokens, sizes = np.concatenate(texts), list(map(len, texts))
         counts = np.bincount(tokens[np.repeat(learns, sizes)], minlength=len(words))
         return _batch([(ids, learns, sizes, packed(tokens), zstandard.compress(b" ".join(words)), packed(counts))], _BLOCK)
 
-    words, ids, learns, texts, size = opened(), [], [], [], 0
+    words, ids, learns, texts, size = numbering(), [], [], [], 0
     for batch in batches:
         columns = (batch.column(c).to_pylist() for c in ("doc_id", "learns"))
         for doc_id, taken, text in zip(*columns, texts_of(batch)):
@@ -134,7 +136,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             size += len(found)
             if size >= BLOCK_WORDS:
                 yield closed()
-                words, ids, learns, texts, size = opened(), [], [], [], 0
+                words, ids, learns, texts, size = numbering(), [], [], [], 0
     if texts:
         yield closed()
 
@@ -164,22 +166,21 @@ def _word_questions(block: int, words: list[bytes], counts: np.ndarray, groups:
 
 def _word_answers(table: pa.Table, groups: int) -> pa.RecordBatch:
     """For each block that asks, its words' numbers and total counts; and one row of sums over the group."""
-    numbers: defaultdict[bytes, int] = defaultdict(lambda: len(numbers))
-    asked = [unpacked(d, _WORD).copy() for d in table.column("places").to_pylist()]
-    for known, data in zip(asked, table.column("words").to_pylist()):
-        known["number"] = np.fromiter(
-            map(numbers.__getitem__, zstandard.decompress(data).split(b" ")), np.int64, len(known)
-        )
+    numbers = numbering()
+    places, asked = table.column("places").to_pylist(), []
+    for data in table.column("words").to_pylist():
+        held = zstandard.decompress(data).split(b" ")
+        asked.append(np.fromiter(map(numbers.__getitem__, held), _TOKEN, len(held)))
     totals = np.zeros(len(numbers), np.int64)
-    for known in asked:  # a block names each word once
-        totals[known["number"]] += known["count"]
+    for found, data in zip(asked, places):  # a block names each word once
+        totals[found] += unpacked(data, _WORD)["count"]
     rank = np.empty(len(totals), np.int64)
     rank[np.argsort(-totals, kind="stable")] = np.arange(len(totals))  # frequent words get small numbers
     first = table.column("group")[0].as_py()
     rows = []
-    for known, block in zip(asked, table.column("block").to_pylist()):
-        known["count"] = totals[known["number"]]
-        known["number"] = rank[known["number"]] * groups + first
+    for found, data, block in zip(asked, places, table.column("block").to_pylist()):
+        known = unpacked(data, _WORD).copy()
+        known["number"], known["count"] = rank[found] * groups + first, totals[found]
         rows.append((block, packed(known), *[None] * (2 + len(_SEEN))))
     few = [int((totals == r).sum()) for r in range(1, DISCOUNTED + 2)]
     return _batch([*rows, (None, None, int(totals.sum()), int((totals > 0).sum()), *few)], _WORD_ANSWER)
@@ -194,7 +195,7 @@ class Block:
     def __init__(self, batch: pa.RecordBatch, row: int, groups: int):
         self.sizes = batch.column("sizes")[row].values.to_numpy()
         self.learns = np.repeat(batch.column("learns")[row].values.to_numpy(zero_copy_only=False), self.sizes)
-        self.tokens = unpacked(batch.column("tokens")[row].as_py(), _TOKEN).astype(np.int64)
+        self.tokens = unpacked(batch.column("tokens")[row].as_py(), _TOKEN)
         self.starts = np.cumsum(self.sizes) - self.sizes
         known = np.concatenate([unpacked(k, _WORD) for k in batch.column("known")[row].as_py()])
         width = len(known) + 1  # the last number stands for the start of a text
@@ -232,11 +233,19 @@ class Block:
         """For each text, the sum of a value of its words."""
         return np.add.reduceat(values, self.starts)
 
-    def scores(self, counts: np.ndarray, weights: dict[int, float], words: WordShares, factors: np.ndarray) -> np.ndarray:
+    def backoff(self, weights: pa.StructArray | None) -> np.ndarray:
+        """The backoff weight of each word of the block; 1 for those that are given none."""
+        if not weights:
+            return np.ones(len(self.number))
+        words, given = (weights.field(c).to_numpy() for c in ("word", "weight"))
+        order = np.argsort(words)
+        at = order[np.minimum(np.searchsorted(words, self.number, sorter=order), len(words) - 1)]
+        return np.where(words[at] == self.number, given[at], 1.0)
+
+    def scores(self, counts: np.ndarray, back: np.ndarray, words: WordShares, factors: np.ndarray) -> np.ndarray:
         """The logarithm of each text's probability, from the counts of all pairs in order and the backoff weights."""
         seen = np.empty(len(self.order), np.int64)
         seen[self.order] = counts
-        back = np.array([weights.get(n, 1.0) for n in self.number.tolist()])
         direct = discounted(seen, factors) / (self.count[self.first] + UNSEEN)
         lower = back[self.first] * words.of(self.count[self.second])
         return self.sums(np.log10(np.where(seen > 0, direct, lower))[self.pair])
@@ -359,24 +368,27 @@ def katz_scores(docs: DataFrame, learns: Column) -> DataFrame:
     needed = needed.groupBy("block").agg(F.collect_list(F.struct("word", "weight")).alias("weights"))
     answers = answered.groupBy("block").agg(F.collect_list(F.struct("group", "counts")).alias("answers"))
 
+    def scored(batch: pa.RecordBatch, row: int) -> pa.RecordBatch:
+        block = Block(batch, row, pair_groups)
+        parts = sorted(batch.column("answers")[row].as_py(), key=lambda a: a["group"])
+        counts = np.concatenate([unpacked(a["counts"], _COUNT) for a in parts])
+        back = block.backoff(batch.column("weights")[row].values)
+        single = block.count[block.tokens]
+        columns = [
+            batch.column("ids")[row].values,
+            batch.column("learns")[row].values,
+            block.sizes,
+            block.sums((single > 0).astype(np.int64)),
+            np.full(len(block.sizes), total),
+            block.sums(words.smoothed(single)),
+            block.scores(counts, back, words, factors),
+        ]
+        return pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _SCORE)], schema=_SCORE)
+
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(len(batch)):
-                block = Block(batch, row, pair_groups)
-                parts = sorted(batch.column("answers")[row].as_py(), key=lambda a: a["group"])
-                counts = np.concatenate([unpacked(a["counts"], _COUNT) for a in parts])
-                back = {w["word"]: w["weight"] for w in batch.column("weights")[row].as_py() or ()}
-                single = block.count[block.tokens]
-                columns = [
-                    batch.column("ids")[row].values,
-                    batch.column("learns")[row].values,
-                    block.sizes,
-                    block.sums((single > 0).astype(np.int64)),
-                    np.full(len(block.sizes), total),
-                    block.sums(words.smoothed(single)),
-                    block.scores(counts, back, words, factors),
-                ]
-                yield pa.record_batch([pa.array(c, f.type) for c, f in zip(columns, _SCORE)], schema=_SCORE)
+                yield scored(batch, row)
 
     return coded.join(answers, "block").join(needed, "block", "left").mapInArrow(score, from_arrow_schema(_SCORE))
 

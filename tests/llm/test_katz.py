@@ -1,9 +1,11 @@
 """Backoff scores against a plain-Python model."""
 
+import gc
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,3 +92,18 @@ def test_odd_rows(odd_docs, no_docs):
     rows = katz_scores(odd_docs, F.col("doc_id") > 1).collect()
     assert len(rows) == odd_docs.count() and all(r.score < 0 for r in rows)
     assert katz_scores(no_docs, F.lit(True)).count() == 0
+
+
+def test_closed_blocks_leave_no_words_in_memory(monkeypatch):
+    monkeypatch.setattr(katz, "BLOCK_WORDS", 3)
+    columns = {"doc_id": range(20), "learns": [True] * 20, "text": [f"w{i} a b" for i in range(20)]}
+    texts = pa.record_batch({name: pa.array(column) for name, column in columns.items()})
+    held = lambda: sum(type(o) is defaultdict for o in gc.get_objects())
+    gc.collect()
+    gc.disable()
+    try:
+        before = held()
+        assert sum(len(block) for block in katz._blocks(iter([texts]))) == 20
+        assert held() == before
+    finally:
+        gc.enable()
