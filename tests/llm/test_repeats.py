@@ -100,3 +100,25 @@ def test_copies_do_not_crowd_an_anchor(spark, monkeypatch):
     text = " ".join(f"p{i}" for i in range(60))
     rows = without_repeated_bytes(spark.createDataFrame([(i, text) for i in range(100)], "doc_id long, text string"))
     assert {r.doc_id: r.n_removed for r in rows.collect()} == {i: len(text) * (i > 0) for i in range(100)}
+
+
+def test_no_text_is_shuffled_after_it_was_dealt(spark):
+    size = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(size)
+    spark.conf.set(size, -1)
+    try:
+        found = without_repeated_bytes(spark.createDataFrame(list(texts().items()), "doc_id long, text string"))
+        plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+    finally:
+        spark.conf.set(size, before)
+    assert any("texts" in line for line in plan)
+    assert not [below for line, below in zip(plan, plan[1:]) if "Exchange hashpartitioning(block" in line and "texts" in below]
+
+
+def test_whole_copies_of_an_earlier_text_go(spark):
+    text = " ".join(f"p{i}" for i in range(60))
+    rows = [(5, text), (5, text), (3, text), (3, text), (None, text), (8, "short"), (9, "short"), (7, f"{text} end")]
+    found = without_repeated_bytes(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    gone = sorted((r.doc_id or 0, r.n_removed, r.n_spans) for r in found)
+    n = len(text)
+    assert gone == [(0, 0, 0), (3, 0, 0), (3, 0, 0), (5, n, 1), (5, n, 1), (7, n, 1), (8, 0, 0), (9, 0, 0)]
